@@ -9,15 +9,16 @@ null codes. Ties always share a group.
 Plan. Only 2(q+1) order statistics per group are needed, so instead of a window sort per group:
 
 1. count rows per (group, value): a map-side combined aggregate;
-2. range-partition those counts by (group, value), so a group holding a third of the data is
-   spread over many tasks, and take running counts inside each range partition;
-3. per (range partition, group) totals, a table of at most partitions + groups rows, give each
-   chunk its offset; ranks of every distinct value follow with one join;
+2. cut each group's distinct values into chunks at approximate quantiles (a mergeable sketch),
+   so a group holding a third of the data is spread over many tasks, and take running counts
+   inside each (group, chunk);
+3. per (group, chunk) totals, at most groups * chunks rows, give each chunk its offset; ranks
+   of every distinct value follow with one join;
 4. each distinct value emits the edge positions its rank interval covers (integer arithmetic),
    at most 2(q+1) rows per group; the edges are assembled per group from those rows.
 
-The edges table has one row of at most q+1 doubles per group; it is broadcast when its row count
-is under a limit and shuffled otherwise.
+The edges table has one row of at most q+1 doubles per group; it is broadcast when a known bound
+on the number of groups (from the metadata) is under a limit, and shuffled otherwise.
 """
 
 from __future__ import annotations
@@ -40,24 +41,74 @@ def _num_partitions(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Distinct (keys, value) with count c, rank interval [lo, lo + c) and group size n."""
+def _hint(df: DataFrame, rows_bound: int | None) -> DataFrame:
+    """Broadcast a side table when a known bound on its rows is under the limit.
+
+    Without a bound the join is left to the planner (adaptive execution may still broadcast it
+    at run time from measured sizes).
+    """
+    return F.broadcast(df) if rows_bound is not None and rows_bound <= BROADCAST_ROWS else df
+
+
+# A group with more distinct values than this is cut into chunks for its running counts.
+CHUNK_VALUES = 1 << 20
+
+
+def value_ranks(
+    df: DataFrame, keys: Sequence[str], value: str, groups_bound: int | None = None, chunks: int | None = None
+) -> DataFrame:
+    """Distinct (keys, value) with count c, rank interval [lo, lo + c) and group size n.
+
+    When no group has more than ``CHUNK_VALUES`` distinct values (one small aggregate tells), one
+    window per group gives the running counts. Otherwise groups above that size are cut into
+    ``chunks`` (default: the shuffle partition count) at approximate quantiles of a mergeable
+    sketch, so chunk ids depend only on the data and a hot group is spread over many tasks. Running counts and chunk totals
+    come from one window pass per (group, chunk); per-chunk offsets from a window over at most
+    ``chunks`` rows per group. ``groups_bound`` (an upper bound on the number of groups) lets the
+    small side tables be broadcast.
+    """
     keys = list(keys)
+    chunks = chunks or _num_partitions(df)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = counts.repartitionByRange(_num_partitions(df), *[F.col(k) for k in keys], F.col(value)).withColumn(
-        "_pid", F.spark_partition_id()
+    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
+    largest = sizes.agg(F.max("_distinct")).first()[0] or 0
+    if chunks <= 1 or largest <= CHUNK_VALUES:
+        whole = Window.partitionBy(*keys)
+        return counts.select(
+            *keys,
+            value,
+            "_c",
+            F.coalesce(F.sum("_c").over(whole.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+                "lo"
+            ),
+            F.sum("_c").over(whole).alias("n"),
+        )
+    hot = counts.join(sizes.where(F.col("_distinct") > CHUNK_VALUES).select(*keys), keys, "left_semi")
+    probs = [j / chunks for j in range(1, chunks)]
+    bounds = hot.groupBy(*keys).agg(F.percentile_approx(value, probs, 10 * chunks).alias("_bounds"))
+    counts = counts.join(_hint(bounds, groups_bound), keys, "left")
+    chunk = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(value))), F.lit(0))
+    counts = counts.withColumn("_chunk", chunk).drop("_bounds")
+    inside = Window.partitionBy(*keys, "_chunk")
+    before = inside.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    local = counts.select(
+        *keys,
+        value,
+        "_c",
+        "_chunk",
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before"),
+        F.sum("_c").over(inside).alias("_tot"),
     )
-    chunk = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_before", F.coalesce(F.sum("_c").over(chunk), F.lit(0)))
-    totals = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_tot"))
-    prior = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = local.groupBy(*keys, "_chunk").agg(F.first("_tot").alias("_tot"))
+    prior = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_pid",
         *keys,
+        "_chunk",
         F.coalesce(F.sum("_tot").over(prior), F.lit(0)).alias("_off"),
         F.sum("_tot").over(Window.partitionBy(*keys)).alias("n"),
     )
-    joined = local.join(broadcast_if_small(offsets), ["_pid", *keys])
+    bound = None if groups_bound is None else groups_bound * chunks
+    joined = local.join(_hint(offsets, bound), [*keys, "_chunk"])
     return joined.select(*keys, value, "_c", (F.col("_off") + F.col("_before")).alias("lo"), "n")
 
 
@@ -71,29 +122,33 @@ def _index_range(lo: Column, hi: Column, n: Column, q: int) -> Column:
     return F.when(i_min <= i_max, F.sequence(i_min, i_max)).otherwise(F.array().cast("array<int>"))
 
 
-def quantile_edges(df: DataFrame, keys: Sequence[str], value: str, q: int) -> DataFrame:
+def quantile_edges(
+    df: DataFrame, keys: Sequence[str], value: str, q: int, groups_bound: int | None = None
+) -> DataFrame:
     """Per group: ``edges``, the ascending distinct edges, and ``n``, the count of non-null values."""
     keys = list(keys)
-    ranks = value_ranks(df, keys, value)
+    ranks = value_ranks(df, keys, value, groups_bound)
     lo, hi, n = F.col("lo"), F.col("lo") + F.col("_c"), F.col("n")
-    lower = ranks.select(*keys, value, "n", F.explode(_index_range(lo, hi, n, q)).alias("i"), F.lit(0).alias("_role"))
+    lower = ranks.select(*keys, value, "n", F.explode(_index_range(lo, hi, n, q)).alias("i"), F.lit(0).alias("role"))
     upper = ranks.select(
-        *keys, value, "n", F.explode(_index_range(lo - 1, hi - 1, n, q)).alias("i"), F.lit(1).alias("_role")
-    )
-    pts = lower.unionByName(upper)
-    pts = pts.where((F.col("_role") == 0) | (((F.col("n") - 1) * F.col("i")) % q != 0))
-    per_edge = pts.groupBy(*keys, "i").agg(
-        F.first("n").alias("n"),
-        F.max(F.when(F.col("_role") == 0, F.col(value))).alias("_a"),
-        F.max(F.when(F.col("_role") == 1, F.col(value))).alias("_b"),
+        *keys, value, "n", F.explode(_index_range(lo - 1, hi - 1, n, q)).alias("i"), F.lit(1).alias("role")
     )
-    pos = (F.col("n") - 1).cast("double") * F.col("i") / F.lit(float(q))
-    frac = pos - F.floor(pos)
-    edge = F.when(F.col("_b").isNull(), F.col("_a")).otherwise(F.col("_a") + (F.col("_b") - F.col("_a")) * frac)
-    return per_edge.groupBy(*keys).agg(
-        F.array_sort(F.array_distinct(F.collect_list(edge))).alias("edges"), F.first("n").alias("n")
+    pts = lower.unionByName(upper).where((F.col("role") == 0) | (((F.col("n") - 1) * F.col("i")) % q != 0))
+    per_group = pts.groupBy(*keys).agg(
+        F.collect_list(F.struct("i", "role", F.col(value).alias("v"))).alias("_pts"), F.first("n").alias("n")
     )
 
+    def point(i: Column, role: int) -> Column:
+        return F.try_element_at(F.filter("_pts", lambda p: (p["i"] == i) & (p["role"] == role)), 1)["v"]
+
+    def edge(i: Column) -> Column:
+        a, b = point(i, 0), point(i, 1)
+        pos = (F.col("n") - 1).cast("double") * i / F.lit(float(q))
+        return F.when(b.isNull(), a).otherwise(a + (b - a) * (pos - F.floor(pos)))
+
+    edges = F.array_sort(F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(q)), edge)))
+    return per_group.select(*keys, edges.alias("edges"), "n")
+
 
 def group_code(value: Column, edges: Column) -> Column:
     """Code of ``value`` given the ascending distinct ``edges``; null for one edge or a null value."""
@@ -101,11 +156,13 @@ def group_code(value: Column, edges: Column) -> Column:
     return F.when((F.size(edges) > 1) & value.isNotNull(), F.greatest(below - 1, F.lit(0))).cast("int")
 
 
-def with_quantile_groups(df: DataFrame, keys: Sequence[str], value: str, q: int, out: str = "grp") -> DataFrame:
+def with_quantile_groups(
+    df: DataFrame, keys: Sequence[str], value: str, q: int, out: str = "grp", groups_bound: int | None = None
+) -> DataFrame:
     """``df`` with the quantile group of ``value`` within each group of ``keys`` in column ``out``."""
     keys = list(keys)
-    edges = quantile_edges(df, keys, value, q).select(*keys, "edges")
-    joined = df.join(broadcast_if_small(edges), keys, "left")
+    edges = quantile_edges(df, keys, value, q, groups_bound).select(*keys, "edges")
+    joined = df.join(_hint(edges, groups_bound), keys, "left")
     return joined.withColumn(out, group_code(F.col(value), F.col("edges"))).drop("edges")
 
 

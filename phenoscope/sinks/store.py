@@ -147,5 +147,7 @@ class Store:
     def _write(self, table: str, df: DataFrame, partition_by: Sequence[str], first: bool) -> None:
         writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+            writer = writer.partitionBy(*partition_by)
+            if not first:
+                writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table))

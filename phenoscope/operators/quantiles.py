@@ -139,7 +139,7 @@ def quantile_edges(
     )
 
     def point(i: Column, role: int) -> Column:
-        return F.try_element_at(F.filter("_pts", lambda p: (p["i"] == i) & (p["role"] == role)), 1)["v"]
+        return F.try_element_at(F.filter("_pts", lambda p: (p["i"] == i) & (p["role"] == role)), F.lit(1))["v"]
 
     def edge(i: Column) -> Column:
         a, b = point(i, 0), point(i, 1)

@@ -137,7 +137,7 @@ def classes_for_score(results: DataFrame, targets: DataFrame) -> DataFrame:
     default = F.coalesce(
         _first_containing("classes", "phecode"),
         _first_containing("classes", "icd"),
-        F.try_element_at("classes", 1),
+        F.try_element_at("classes", F.lit(1)),
         F.lit("Phecodes"),
     )
     return out.withColumn("default_class", default)
@@ -145,7 +145,7 @@ def classes_for_score(results: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _first_containing(array_col: str, text: str) -> Column:
     """First element of an array column containing ``text``, ignoring case; null when none."""
-    return F.try_element_at(F.filter(array_col, lambda c: F.lower(c).contains(text)), 1)
+    return F.try_element_at(F.filter(array_col, lambda c: F.lower(c).contains(text)), F.lit(1))
 
 
 def covariate_lists(targets: DataFrame) -> DataFrame:
@@ -228,7 +228,7 @@ def association_lookup(
     """Results of one score with target metadata, filtered by class text, group count and reference."""
     rows = with_signed_log_p(results.where(F.col("prs_name") == score), targets)
     pattern = F.concat(F.lit("%"), F.lower(F.trim(F.lit(target_class))), F.lit("%"))
-    rows = rows.where(F.lower(F.coalesce("target_class", F.lit(""))).like(pattern))
+    rows = rows.where(F.like(F.lower(F.coalesce("target_class", F.lit(""))), pattern))
     groups = _lenient_int(division)
     if groups is not None:
         rows = rows.where(F.col("n_groups") == groups)

@@ -15,6 +15,8 @@ from phenoscope.sources.tables import Study
 
 META_COLUMNS = ("variable", "description", "target_class", "class_file", "domain", "target_type", "sex", "covariates")
 TARGET_COLUMNS = ("description", "target_class", "class_file", "domain", "target_type", "sex", "covariates")
+# A variable listed on several metadata rows takes the first row in this order.
+TARGET_ORDER = ("target_class", "class_file", "description", "domain", "target_type", "sex", "covariates")
 
 # Minimum number of cases a binary phenotype needs to be tested.
 MIN_CASES = 10
@@ -32,7 +34,7 @@ def variables_present(cells: DataFrame) -> DataFrame:
 
 def target_rows(meta: DataFrame, cells: DataFrame) -> DataFrame:
     """One target per distinct variable: its first metadata row by (target_class, class_file, description)."""
-    order = F.struct(*[F.col(c) for c in TARGET_COLUMNS])
+    order = F.struct(*[F.col(c) for c in TARGET_ORDER])
     first = meta.groupBy("variable").agg(F.min(order).alias("_m"))
     targets = first.select(F.col("variable").alias("target_code"), *[F.col(f"_m.{c}").alias(c) for c in TARGET_COLUMNS])
     files = class_files(cells).withColumn("file_exists", F.lit(True))

@@ -175,6 +175,16 @@ def logit(x: np.ndarray, y: np.ndarray):
     return beta[1], math.sqrt(np.linalg.inv(h)[1, 1])
 
 
+def largest_logit_coefficient(x: np.ndarray, y: np.ndarray) -> float:
+    """Largest absolute coefficient after 100 Newton steps; large values mean no finite estimate."""
+    beta = np.zeros(x.shape[1])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-(x @ beta)))
+        h = (x * (p * (1 - p))[:, None]).T @ x
+        beta = beta + np.linalg.solve(h, x.T @ (y - p))
+    return float(np.max(np.abs(beta)))
+
+
 def t_two_sided(t: float, df: int) -> float:
     """Two-sided Student t tail by numeric integration of the density (independent of the library)."""
     t = abs(t)

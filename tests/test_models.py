@@ -67,8 +67,7 @@ def test_logistic_scan(spark, sf0001, expected):
             if x is not None and len(y) and np.isin(y, [0, 1]).all() and 0 < y.sum() < len(y):
                 with np.errstate(all="ignore"):
                     try:
-                        c, s_ = brute.logit(x, y)
-                        assert not (abs(c) < 8 and s_ < 50), key
+                        assert not brute.largest_logit_coefficient(x, y) < 12, key
                     except (np.linalg.LinAlgError, ValueError):
                         pass
             continue

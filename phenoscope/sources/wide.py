@@ -24,7 +24,8 @@ def read_wide_file(spark: SparkSession, path: str, class_file: str, sep: str = "
     variables = [c for c in df.columns if c != ID_COLUMN]
     if not variables:
         return spark.createDataFrame([], "class_file string, participant_id bigint, variable string, cell string")
-    long = df.unpivot([ID_COLUMN], variables, "variable", "cell")
+    # names such as '250.2' hold a dot, so they are quoted
+    long = df.unpivot([ID_COLUMN], [F.col(f"`{v}`").alias(v) for v in variables], "variable", "cell")
     return long.select(
         F.lit(class_file).alias("class_file"),
         F.col(ID_COLUMN).cast("bigint").alias("participant_id"),
@@ -78,6 +79,7 @@ def write_wide_files(cells: DataFrame, folder: str, sep: str = ";") -> list[tupl
     written = []
     for name, vs in file_variables(cells).items():
         path = f"{folder.rstrip('/')}/{name}"
-        wide_view(cells, name, vs).write.mode("overwrite").option("sep", sep).option("header", True).csv(path)
+        writer = wide_view(cells, name, vs).write.mode("overwrite").option("sep", sep).option("header", True)
+        writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
         written.append((path, name))
     return written

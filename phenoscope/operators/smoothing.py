@@ -11,7 +11,7 @@ Rule, with n points of a curve and k = floor(frac * n) neighbours:
   straight-line fit evaluated at x;
 * the first pass uses robustness weights 1; three more passes use bisquare weights
   (1 - (r / 6s)^2)^2 for |r| < 6s, else 0, from the residuals r of the previous pass and
-  s = median |r|;
+  s = median |r| (when s is zero the fit is exact at most points and the passes stop);
 * k < 2 gives no fit (null).
 """
 
@@ -67,13 +67,11 @@ def lowess(x: np.ndarray, y: np.ndarray, frac: float) -> np.ndarray:
     for _ in range(ROBUST_PASSES):
         r = y - fit
         s = np.nanmedian(np.abs(r))
-        if not np.isfinite(s):
+        # residuals all but vanish: the fit cannot improve, and the bisquare scale is undefined
+        if not np.isfinite(s) or s <= 1e-12 * max(1.0, float(np.nanmean(np.abs(y)))):
             break
-        if s == 0:
-            robust = (np.abs(r) == 0).astype(float)
-        else:
-            u = r / (6.0 * s)
-            robust = np.where(np.abs(u) < 1.0, (1.0 - u**2) ** 2, 0.0)
+        u = r / (6.0 * s)
+        robust = np.where(np.abs(u) < 1.0, (1.0 - u**2) ** 2, 0.0)
         fit = _local_fit(x, y, robust, k)
     return fit
 

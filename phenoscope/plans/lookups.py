@@ -277,7 +277,7 @@ def phewas_points(lookup: DataFrame, alpha: float = ALPHA) -> DataFrame:
     phenotype list, not by the cohort.
     """
     rows = lookup.where(F.col("P").isNotNull())
-    order = [F.col("class").asc(), F.col("domain").asc(), F.col("logpxdir").asc_nulls_last(), F.col("Code").asc()]
+    order = [F.col(c).asc_nulls_last() for c in ("class", "domain", "logpxdir", "Code")]
     rows = rows.withColumn("x", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
     cut = fdr_cutoff(rows.select(F.col("P").alias("p_value")), [], alpha)
     cap = rows.agg(

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +71,8 @@ def value_ranks(
     keys = list(keys)
     chunks = chunks or _num_partitions(df)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    # kept for the rank pass: the size check below would otherwise compute the counts twice
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
     largest = sizes.agg(F.max("_distinct")).first()[0] or 0
     if chunks <= 1 or largest <= CHUNK_VALUES:
@@ -125,24 +128,27 @@ def _index_range(lo: Column, hi: Column, n: Column, q: int) -> Column:
 def quantile_edges(
     df: DataFrame, keys: Sequence[str], value: str, q: int, groups_bound: int | None = None
 ) -> DataFrame:
-    """Per group: ``edges``, the ascending distinct edges, and ``n``, the count of non-null values."""
+    """Per group: ``edges``, the ascending distinct edges, and ``n``, the count of non-null values.
+
+    Each distinct value emits the order statistics its rank interval covers: point (i, 0) is
+    x(floor v_i) and point (i, 1) is x(floor v_i + 1), with v_i = (n-1)*i/q. A group gathers at
+    most 2(q+1) points, looked up by ``2*i + role`` in a map.
+    """
     keys = list(keys)
     ranks = value_ranks(df, keys, value, groups_bound)
     lo, hi, n = F.col("lo"), F.col("lo") + F.col("_c"), F.col("n")
-    lower = ranks.select(*keys, value, "n", F.explode(_index_range(lo, hi, n, q)).alias("i"), F.lit(0).alias("role"))
-    upper = ranks.select(
-        *keys, value, "n", F.explode(_index_range(lo - 1, hi - 1, n, q)).alias("i"), F.lit(1).alias("role")
+    lower = F.transform(_index_range(lo, hi, n, q), lambda i: i * 2)
+    upper = F.transform(
+        F.filter(_index_range(lo - 1, hi - 1, n, q), lambda i: ((n - 1) * i) % q != 0), lambda i: i * 2 + 1
     )
-    pts = lower.unionByName(upper).where((F.col("role") == 0) | (((F.col("n") - 1) * F.col("i")) % q != 0))
+    pts = ranks.select(*keys, value, "n", F.explode(F.concat(lower, upper)).alias("_slot"))
     per_group = pts.groupBy(*keys).agg(
-        F.collect_list(F.struct("i", "role", F.col(value).alias("v"))).alias("_pts"), F.first("n").alias("n")
+        F.map_from_entries(F.collect_list(F.struct("_slot", F.col(value)))).alias("_pts"), F.first("n").alias("n")
     )
 
-    def point(i: Column, role: int) -> Column:
-        return F.try_element_at(F.filter("_pts", lambda p: (p["i"] == i) & (p["role"] == role)), F.lit(1))["v"]
-
     def edge(i: Column) -> Column:
-        a, b = point(i, 0), point(i, 1)
+        a = F.try_element_at("_pts", i * 2)
+        b = F.try_element_at("_pts", i * 2 + 1)
         pos = (F.col("n") - 1).cast("double") * i / F.lit(float(q))
         return F.when(b.isNull(), a).otherwise(a + (b - a) * (pos - F.floor(pos)))
 

@@ -6,6 +6,7 @@ the number of result files; none of them sorts or collects a whole group.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,20 +33,30 @@ def variables_present(cells: DataFrame) -> DataFrame:
     return cells.select("class_file", "variable").distinct()
 
 
-def target_rows(meta: DataFrame, cells: DataFrame) -> DataFrame:
-    """One target per distinct variable: its first metadata row by (target_class, class_file, description)."""
+def target_rows(meta: DataFrame, cells: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """One target per distinct variable: its first metadata row by (target_class, class_file, description).
+
+    ``files`` (distinct class_file values that have cells) may be given when already at hand.
+    """
     order = F.struct(*[F.col(c) for c in TARGET_ORDER])
     first = meta.groupBy("variable").agg(F.min(order).alias("_m"))
     targets = first.select(F.col("variable").alias("target_code"), *[F.col(f"_m.{c}").alias(c) for c in TARGET_COLUMNS])
-    files = class_files(cells).withColumn("file_exists", F.lit(True))
+    files = (class_files(cells) if files is None else files).withColumn("file_exists", F.lit(True))
     return targets.join(F.broadcast(files), "class_file", "left").select(
         "target_code", *TARGET_COLUMNS, F.coalesce(F.col("file_exists"), F.lit(False)).alias("file_exists")
     )
 
 
-def meta_check(meta: DataFrame, values: DataFrame, min_cases: int = MIN_CASES) -> DataFrame:
+def case_table(values: DataFrame) -> DataFrame:
+    """Cases (values equal to 1) per (class_file, variable) that has cells: one short row per variable."""
+    return values.groupBy("class_file", "variable").agg(F.count_if(F.col("value") == 1).alias("_cases"))
+
+
+def meta_check(
+    meta: DataFrame, values: DataFrame, min_cases: int = MIN_CASES, per_var: DataFrame | None = None
+) -> DataFrame:
     """Each distinct metadata row judged against the cleaned phenotype values and the minimum-case rule."""
-    per_var = values.groupBy("class_file", "variable").agg(F.count_if(F.col("value") == 1).alias("_cases"))
+    per_var = case_table(values) if per_var is None else per_var
     files = per_var.select("class_file").distinct().withColumn("file_exists", F.lit(True))
     rows = meta.select(*META_COLUMNS).distinct()
     joined = rows.join(F.broadcast(per_var.withColumn("variable_present", F.lit(True))), ["class_file", "variable"], "left")
@@ -66,9 +77,14 @@ def meta_check(meta: DataFrame, values: DataFrame, min_cases: int = MIN_CASES) -
 
 
 def valid_targets(meta: DataFrame, values: DataFrame, cells: DataFrame, min_cases: int = MIN_CASES) -> DataFrame:
-    """Targets whose chosen metadata row passes validation, with kind and sex spec."""
-    targets = target_rows(meta, cells)
-    check = meta_check(meta, values, min_cases).withColumnRenamed("variable", "target_code")
+    """Targets whose chosen metadata row passes validation, with kind and sex spec.
+
+    The per-variable case table is computed once and kept: it is one short row per variable and
+    serves both the file check and the case rule.
+    """
+    per_var = case_table(values).persist(StorageLevel.MEMORY_AND_DISK)
+    targets = target_rows(meta, cells, per_var.select("class_file").distinct())
+    check = meta_check(meta, values, min_cases, per_var).withColumnRenamed("variable", "target_code")
     keys = ["target_code", *TARGET_COLUMNS]
     cond = None
     for c in keys:

@@ -58,7 +58,10 @@ class ScanInputs:
             people=participant_clean(study.participant),
             values=values,
             scores=score_rows(study.score_manifest, study.score_value),
-            targets=valid_targets(study.phenotype_meta, values, study.phenotype_cell),
+            # one short row per phenotype, read by every stage of a scan: kept after first use
+            targets=valid_targets(study.phenotype_meta, values, study.phenotype_cell).persist(
+                StorageLevel.MEMORY_AND_DISK
+            ),
             models_bound=n_scores * n_targets,
         )
 

@@ -49,18 +49,25 @@ def participant_clean(participant: DataFrame) -> DataFrame:
 
 
 def score_clean(score_value: DataFrame) -> DataFrame:
-    """One current value per (score, participant); NaN scores become null."""
-    latest = latest_per_key(score_value, ["score_name", "participant_id"], "loaded_at", ["prs", "loaded_at"])
+    """One current value per (score, participant); NaN scores become null.
+
+    The aggregate buffers are fixed-width (a double and a timestamp), so Spark combines them in
+    a hash aggregate on the map side, without sorting.
+    """
+    latest = score_value.groupBy("score_name", "participant_id").agg(
+        F.max_by("prs", "loaded_at").alias("prs"), F.max("loaded_at").alias("loaded_at")
+    )
     return latest.select("score_name", "participant_id", nan_to_null("prs").alias("prs"), "loaded_at")
 
 
 def phenotype_clean(phenotype_cell: DataFrame) -> DataFrame:
     """One typed value per (class file, variable, participant); missing texts become null.
 
-    Rows equal in the key are copies, so any of them gives the value.
+    Rows equal in the key are copies, so any of them gives the value. The text is parsed before
+    the de-duplication, so the aggregate holds a double and runs as a map-side hash aggregate.
     """
-    keyed = phenotype_cell.groupBy("class_file", "variable", "participant_id").agg(F.min("cell").alias("cell"))
-    return keyed.select("class_file", "variable", "participant_id", parse_number("cell").alias("value"))
+    parsed = phenotype_cell.select("class_file", "variable", "participant_id", parse_number("cell").alias("value"))
+    return parsed.groupBy("class_file", "variable", "participant_id").agg(F.max("value").alias("value"))
 
 
 def scored(score_value: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ order statistics from per-value counts, so no score or phenotype is sorted insid
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,13 +209,12 @@ LOOKUP_TARGET = "fried_frail"
 
 def prevalence_of(inputs: ScanInputs, score: str, target_code: str) -> DataFrame:
     """Percentile rows of one score and one phenotype, named for plotting, ordered by percentile."""
-    narrowed = ScanInputs(
-        inputs.scored.where(F.col("score_name") == score),
-        inputs.people,
-        inputs.values.where(F.col("variable") == target_code),
-        inputs.scores.where(F.col("prs_name") == score),
-        inputs.targets.where(F.col("target_code") == target_code),
-        inputs.models_bound,
+    narrowed = replace(
+        inputs,
+        scored=inputs.scored.where(F.col("score_name") == score),
+        values=inputs.values.where(F.col("variable") == target_code),
+        scores=inputs.scores.where(F.col("prs_name") == score),
+        targets=inputs.targets.where(F.col("target_code") == target_code),
     )
     rows = percentile_rows(narrowed)
     return rows.select(

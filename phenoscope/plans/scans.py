@@ -13,7 +13,7 @@ phenotype's sex spec that is 'male' or 'female'.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from phenoscope.functions.stats import Z975, normal_p_udf
 from phenoscope.operators.quantiles import BROADCAST_ROWS, group_code, quantile_edges
 from phenoscope.operators.regression import MODEL_KEYS, build_design, fit_logistic, fit_ols, with_design
 from phenoscope.plans.inputs import score_rows, valid_targets
-from phenoscope.sources.clean import participant_clean, phenotype_clean, scored
+from phenoscope.sources.clean import PARTICIPANT_COLUMNS, participant_clean, phenotype_clean, scored
 from phenoscope.sources.tables import Study
 
 BASE_COVARIATES = ("age", "sex")
@@ -47,38 +47,55 @@ class ScanInputs:
     scores: DataFrame
     targets: DataFrame
     models_bound: int | None = None
+    covariates: tuple[str, ...] = PARTICIPANT_COVARIATES
 
     @classmethod
     def from_study(cls, study: Study) -> "ScanInputs":
         values = phenotype_clean(study.phenotype_cell)
         n_scores = study.score_manifest.select("name").distinct().count()
         n_targets = study.phenotype_meta.select("variable").distinct().count()
+        # one short row per phenotype, read by every stage of a scan: kept after first use
+        targets = valid_targets(study.phenotype_meta, values, study.phenotype_cell).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        covariates, unknown = model_covariates(targets)
+        if unknown:
+            # a model naming a covariate the cohort file lacks cannot be fitted: it yields no row
+            used = covariate_list(list(BASE_COVARIATES), F.col("covariates"))
+            targets = targets.where(~F.exists(used, lambda c: c.isin(*unknown)))
         return cls(
             scored=scored(study.score_value),
-            people=participant_clean(study.participant),
+            people=participant_clean(study.participant, covariates),
             values=values,
             scores=score_rows(study.score_manifest, study.score_value),
-            # one short row per phenotype, read by every stage of a scan: kept after first use
-            targets=valid_targets(study.phenotype_meta, values, study.phenotype_cell).persist(
-                StorageLevel.MEMORY_AND_DISK
-            ),
+            targets=targets,
             models_bound=n_scores * n_targets,
+            covariates=covariates,
         )
 
     def only_scores(self, names: Sequence[str] | None) -> "ScanInputs":
         if names is None:
             return self
         keep = list(names)
-        return ScanInputs(
-            self.scored.where(F.col("score_name").isin(keep)),
-            self.people,
-            self.values,
-            self.scores.where(F.col("prs_name").isin(keep)),
-            self.targets,
-            self.models_bound,
+        return replace(
+            self,
+            scored=self.scored.where(F.col("score_name").isin(keep)),
+            scores=self.scores.where(F.col("prs_name").isin(keep)),
         )
 
 
+def model_covariates(targets: DataFrame) -> tuple[tuple[str, ...], list[str]]:
+    """Covariates any model uses (base list first), and the names the cohort file does not hold.
+
+    The lists come from the phenotype metadata, a handful of names, so they are collected.
+    """
+    used = covariate_list(list(BASE_COVARIATES), F.col("covariates"))
+    names = sorted(r[0] for r in targets.select(F.explode(used)).distinct().collect())
+    known = [c for c in PARTICIPANT_COLUMNS if c != "updated_at"]
+    ordered = [*BASE_COVARIATES, *[c for c in names if c not in BASE_COVARIATES]]
+    return tuple(c for c in ordered if c in known), [c for c in names if c not in known]
+
+
 def joined_rows(inputs: ScanInputs, keep_null_values: bool = False) -> DataFrame:
     """One row per (score, target, participant) passing both sex filters; null values dropped unless kept."""
     scores = inputs.scores.select("prs_name", sex_spec("sex").alias("_s_spec"))
@@ -90,7 +107,7 @@ def joined_rows(inputs: ScanInputs, keep_null_values: bool = False) -> DataFrame
         covariate_list(list(BASE_COVARIATES), F.col("covariates")).alias("used_covariates"),
     )
     s = inputs.scored.join(F.broadcast(scores), inputs.scored["score_name"] == scores["prs_name"]).drop("score_name")
-    s = s.join(inputs.people.select("participant_id", *PARTICIPANT_COVARIATES), "participant_id", "left")
+    s = s.join(inputs.people.select("participant_id", *inputs.covariates), "participant_id", "left")
     s = s.where(F.col("_s_spec").isNull() | (F.col("sex") == F.col("_s_spec")))
     v = inputs.values
     if not keep_null_values:
@@ -144,7 +161,7 @@ def model_rows(
     rows = grouped_rows(joined_rows(inputs), MODEL_KEYS, q, inputs.models_bound)
     rows = with_contrast(rows, include_intermediates)
     if covariates:
-        rows = drop_missing_covariates(rows, PARTICIPANT_COVARIATES)
+        rows = drop_missing_covariates(rows, inputs.covariates)
     return rows
 
 
@@ -195,7 +212,7 @@ def scan(
     """Logistic models for binary phenotypes and least squares for the others, in scan columns."""
     rows = model_rows(inputs, q, include_intermediates)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    design = build_design(PARTICIPANT_COVARIATES, text_levels(inputs.people, PARTICIPANT_COVARIATES))
+    design = build_design(inputs.covariates, text_levels(inputs.people, inputs.covariates))
     parts = []
     if "binary" in kinds:
         binary = rows.where(F.col("kind") == "binary")
@@ -270,13 +287,16 @@ def association_model_rows(spark: SparkSession, folder: str) -> DataFrame:
         "grp",
         F.col("contrast").cast("int").alias("contrast"),
         F.col("n").cast("bigint").alias("n"),
-        "age",
-        "sex",
-        F.col("bmi").cast("double").alias("bmi"),
-        "assessment_centre",
+        *[_or_null(rows, c, t) for c, t in (("age", "double"), ("sex", "string"), ("bmi", "double"))],
+        _or_null(rows, "assessment_centre", "string"),
     )
 
 
+def _or_null(df: DataFrame, name: str, dtype: str) -> F.Column:
+    """The column when the rows carry it (a covariate some model uses), else a typed null."""
+    return (F.col(name) if name in df.columns else F.lit(None)).cast(dtype).alias(name)
+
+
 def association_scan_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """One logistic model per score and binary phenotype."""
     return scan(_inputs(spark, folder), kinds=("binary",)).select(*SCAN_COLUMNS)

@@ -10,6 +10,8 @@ participant or score holding a large share of rows never lands whole in one task
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,16 +38,16 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str, columns: list
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
-def participant_clean(participant: DataFrame) -> DataFrame:
-    """One current, normalised covariate row per participant."""
-    latest = latest_per_key(participant, ["participant_id"], "updated_at", list(PARTICIPANT_COLUMNS))
-    return latest.select(
-        "participant_id",
-        sex_spec("sex").alias("sex"),
-        "age",
-        nan_to_null("bmi").alias("bmi"),
-        *PARTICIPANT_COLUMNS[3:],
-    )
+def participant_clean(participant: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One current, normalised covariate row per participant.
+
+    ``columns`` (default: all) limits the covariates carried, so a job reads only what it uses.
+    """
+    wanted = [c for c in PARTICIPANT_COLUMNS if columns is None or c in columns]
+    carried = wanted if "updated_at" in wanted else [*wanted, "updated_at"]
+    latest = latest_per_key(participant, ["participant_id"], "updated_at", carried)
+    out = {"sex": sex_spec("sex").alias("sex"), "bmi": nan_to_null("bmi").alias("bmi")}
+    return latest.select("participant_id", *[out.get(c, F.col(c)) for c in wanted])
 
 
 def score_clean(score_value: DataFrame) -> DataFrame:

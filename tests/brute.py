@@ -122,6 +122,8 @@ def model_rows(folder: str, q: int = 10, inter: bool = False, covariates: bool =
                 rows = rows[(g == top) | (g == 0)].copy()
                 rows["contrast"] = (rows["grp"] == top).astype(int)
             if covariates:
+                if any(c not in rows.columns for c in t.used):
+                    continue  # a covariate the cohort file lacks: the model cannot be fitted
                 for c in t.used:
                     rows = rows[rows[c].notna()]
             out[(s, t.target_code)] = (rows, n, t)

@@ -29,8 +29,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Broadcast a per-group side table only below this many rows.
+# Broadcast a per-group side table only below this many rows, and below this many bytes.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 << 20
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -42,13 +43,18 @@ def _num_partitions(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def _hint(df: DataFrame, rows_bound: int | None) -> DataFrame:
-    """Broadcast a side table when a known bound on its rows is under the limit.
+def fits_broadcast(rows_bound: int | None, row_bytes: int = 64) -> bool:
+    """A side table of at most ``rows_bound`` rows of about ``row_bytes`` bytes is small enough to broadcast."""
+    return rows_bound is not None and rows_bound <= BROADCAST_ROWS and rows_bound * row_bytes <= BROADCAST_BYTES
+
+
+def _hint(df: DataFrame, rows_bound: int | None, row_bytes: int = 64) -> DataFrame:
+    """Broadcast a side table when a known bound on its size is under the limits.
 
     Without a bound the join is left to the planner (adaptive execution may still broadcast it
     at run time from measured sizes).
     """
-    return F.broadcast(df) if rows_bound is not None and rows_bound <= BROADCAST_ROWS else df
+    return F.broadcast(df) if fits_broadcast(rows_bound, row_bytes) else df
 
 
 # A group with more distinct values than this is cut into chunks for its running counts.
@@ -89,7 +95,7 @@ def value_ranks(
     hot = counts.join(sizes.where(F.col("_distinct") > CHUNK_VALUES).select(*keys), keys, "left_semi")
     probs = [j / chunks for j in range(1, chunks)]
     bounds = hot.groupBy(*keys).agg(F.percentile_approx(value, probs, 10 * chunks).alias("_bounds"))
-    counts = counts.join(_hint(bounds, groups_bound), keys, "left")
+    counts = counts.join(_hint(bounds, groups_bound, 64 + 8 * chunks), keys, "left")
     chunk = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(value))), F.lit(0))
     counts = counts.withColumn("_chunk", chunk).drop("_bounds")
     inside = Window.partitionBy(*keys, "_chunk")
@@ -168,7 +174,8 @@ def with_quantile_groups(
     """``df`` with the quantile group of ``value`` within each group of ``keys`` in column ``out``."""
     keys = list(keys)
     edges = quantile_edges(df, keys, value, q, groups_bound).select(*keys, "edges")
-    joined = df.join(_hint(edges, groups_bound), keys, "left")
+    # an edges row holds at most q + 1 doubles besides its keys
+    joined = df.join(_hint(edges, groups_bound, 64 + 8 * (q + 1)), keys, "left")
     return joined.withColumn(out, group_code(F.col(value), F.col("edges"))).drop("edges")
 
 

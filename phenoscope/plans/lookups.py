@@ -271,19 +271,20 @@ def association_table(lookup: DataFrame) -> DataFrame:
 
 
 def phewas_points(lookup: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Plot data of one lookup: x positions, the false-discovery line, hit flags and the y cap.
+    """Plot data of a lookup: x positions, the false-discovery line, hit flags and the y cap.
 
-    A lookup holds one row per phenotype of one score, so its windows are bounded by the
-    phenotype list, not by the cohort.
+    Everything is computed per score (``GWAS``), and a score's rows are one per phenotype, so
+    its windows are bounded by the phenotype list, not by the cohort. The per-score cut-off and
+    cap are joined back on the score.
     """
     rows = lookup.where(F.col("P").isNotNull())
     order = [F.col(c).asc_nulls_last() for c in ("class", "domain", "logpxdir", "Code")]
-    rows = rows.withColumn("x", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
-    cut = fdr_cutoff(rows.select(F.col("P").alias("p_value")), [], alpha)
-    cap = rows.agg(
+    rows = rows.withColumn("x", (F.row_number().over(Window.partitionBy("GWAS").orderBy(*order)) - 1).cast("int"))
+    cut = fdr_cutoff(rows.select("GWAS", F.col("P").alias("p_value")), ["GWAS"], alpha).select("GWAS", "cutoff")
+    cap = rows.groupBy("GWAS").agg(
         (F.lit(1.2) * F.greatest(F.lit(1.0), F.coalesce(F.percentile(F.abs("logpxdir"), 0.99), F.lit(1.0)))).alias("ycap")
     )
-    out = rows.crossJoin(cut).crossJoin(cap)
+    out = rows.join(cut, "GWAS").join(cap, "GWAS")
     hit = F.col("logpxdir").isNotNull() & (F.abs("logpxdir") > -F.log10("cutoff"))
     return out.select("Code", "x", "class", "domain", "logpxdir", "P", "cutoff", hit.alias("hit"), "ycap")
 

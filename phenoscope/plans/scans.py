@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from phenoscope.functions.columns import covariate_list, sex_label, sex_spec
 from phenoscope.functions.stats import Z975, normal_p_udf
-from phenoscope.operators.quantiles import BROADCAST_ROWS, group_code, quantile_edges
+from phenoscope.operators.quantiles import fits_broadcast, group_code, quantile_edges
 from phenoscope.operators.regression import MODEL_KEYS, build_design, fit_logistic, fit_ols, with_design
 from phenoscope.plans.inputs import score_rows, valid_targets
 from phenoscope.sources.clean import PARTICIPANT_COLUMNS, participant_clean, phenotype_clean, scored
@@ -129,7 +129,7 @@ def grouped_rows(rows: DataFrame, keys: Sequence[str], q: int, groups_bound: int
     edges = quantile_edges(rows, keys, "prs", q, groups_bound).select(
         *keys, "edges", "n", (F.size("edges") - 2).alias("top")
     )
-    small = groups_bound is not None and groups_bound <= BROADCAST_ROWS
+    small = fits_broadcast(groups_bound, 64 + 8 * (q + 1))
     joined = rows.join(F.broadcast(edges) if small else edges, keys)
     return joined.withColumn("grp", group_code(F.col("prs"), F.col("edges"))).drop("edges")
 

@@ -26,6 +26,8 @@ def study_with_covariates(src: str, extra: dict[str, str]) -> str:
 
 
 def test_participant_column_is_used_and_unknown_name_fails_the_model(spark, sf0001):
+    # made up for the test: glucose models adjust for two genetic components, and tg names a
+    # covariate the participant table does not have
     folder = study_with_covariates(sf0001, {"glucose": "pc1, pc2", "tg": "waist_cm"})
     got = scans.association_scan_linear(spark, folder).toPandas().set_index(["prs_name", "target_code"])
     assert not (got.index.get_level_values("target_code") == "tg").any()

@@ -44,3 +44,11 @@ def test_phewas_points_orders_and_flags(spark, sf001):
     absx = np.abs(lp[~np.isnan(lp)])
     q99 = np.quantile(absx, 0.99) if len(absx) else 1.0
     assert np.allclose(pts["ycap"], 1.2 * max(1.0, q99))
+
+
+def test_lookups_over_a_store_without_targets_answer_empty(spark, scratch_dir):
+    from phenoscope.sinks.store import Store
+
+    tables = lookups.StoreTables(Store(spark, f"{scratch_dir}/empty-store"))
+    assert lookups.target_classes(tables.targets).count() == 0
+    assert lookups.target_list(tables.targets).count() == 0

@@ -25,10 +25,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from phenoscope.session import keep
+
 # Broadcast a per-group side table only below this many rows, and below this many bytes.
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 64 << 20
@@ -78,7 +79,7 @@ def value_ranks(
     chunks = chunks or _num_partitions(df)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     # kept for the rank pass: the size check below would otherwise compute the counts twice
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = keep(counts)
     sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
     largest = sizes.agg(F.max("_distinct")).first()[0] or 0
     if chunks <= 1 or largest <= CHUNK_VALUES:

@@ -6,11 +6,11 @@ the number of result files; none of them sorts or collects a whole group.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phenoscope.functions.columns import RESULT_FILE_PATTERN, kind, run_id, sex_spec, truthy
+from phenoscope.session import keep
 from phenoscope.sources.clean import phenotype_clean
 from phenoscope.sources.tables import Study
 
@@ -82,7 +82,7 @@ def valid_targets(meta: DataFrame, values: DataFrame, cells: DataFrame, min_case
     The per-variable case table is computed once and kept: it is one short row per variable and
     serves both the file check and the case rule.
     """
-    per_var = case_table(values).persist(StorageLevel.MEMORY_AND_DISK)
+    per_var = keep(case_table(values))
     targets = target_rows(meta, cells, per_var.select("class_file").distinct())
     check = meta_check(meta, values, min_cases, per_var).withColumnRenamed("variable", "target_code")
     keys = ["target_code", *TARGET_COLUMNS]

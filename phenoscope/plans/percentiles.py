@@ -21,7 +21,7 @@ from phenoscope.functions.columns import sex_label
 from phenoscope.operators.quantiles import approx_edges, group_moments, standardise, with_quantile_groups
 from phenoscope.operators.smoothing import lowess_frame
 from phenoscope.plans.scans import ScanInputs, joined_rows
-from phenoscope.session import checkpoint_dir, fresh_store_path
+from phenoscope.session import checkpoint_dir, fresh_store_path, job_scope, materialize
 from phenoscope.sinks.files import folder_has_data, write_csv
 from phenoscope.sinks.store import Store
 from phenoscope.sources.clean import participant_clean, scored
@@ -47,7 +47,8 @@ def quantile_groups_of_scores(score_value: DataFrame, q: int = SCORE_GROUPS) ->
 
 def score_quantile_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Deciles of every score, with the exact interpolated-edge rule."""
-    return quantile_groups_of_scores(Study(spark, folder).score_value)
+    with job_scope():
+        return materialize(quantile_groups_of_scores(Study(spark, folder).score_value))
 
 
 def _scored_people(score_value: DataFrame, participant: DataFrame) -> DataFrame:
@@ -196,10 +197,10 @@ def run_percentile_scan(
 
 def percentile_scan(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Percentile scan of every score and valid phenotype; returns the prevalence store table."""
-    inputs = ScanInputs.from_study(Study(spark, folder))
     root = out_dir or fresh_store_path(spark, "percentile_scan")
     store = Store(spark, f"{root}/store")
-    run_percentile_scan(inputs, f"{root}/percentiles", store)
+    with job_scope():
+        run_percentile_scan(ScanInputs.from_study(Study(spark, folder)), f"{root}/percentiles", store)
     return store.read("prevalence").select(*PERCENTILE_COLUMNS)
 
 
@@ -224,7 +225,8 @@ def prevalence_of(inputs: ScanInputs, score: str, target_code: str) -> DataFrame
 
 def prevalence_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Prevalence by percentile of height_ct_v1 and fried_frail."""
-    return prevalence_of(ScanInputs.from_study(Study(spark, folder)), LOOKUP_SCORE, LOOKUP_TARGET)
+    with job_scope():
+        return materialize(prevalence_of(ScanInputs.from_study(Study(spark, folder)), LOOKUP_SCORE, LOOKUP_TARGET))
 
 
 # Group label of each score column on the prevalence plot.
@@ -262,5 +264,6 @@ def axis_labels(prevalence: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def percentile_axis_labels(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = ScanInputs.from_study(Study(spark, folder))
-    return axis_labels(percentile_rows(inputs), inputs.targets)
+    with job_scope():
+        inputs = ScanInputs.from_study(Study(spark, folder))
+        return materialize(axis_labels(percentile_rows(inputs), inputs.targets))

@@ -28,7 +28,7 @@ from phenoscope.functions.columns import run_id
 from phenoscope.plans.loads import load_results, load_runs
 from phenoscope.plans.scans import DEFAULT_GROUPS, SCAN_COLUMNS, ScanInputs, scan
 from phenoscope.plans.validation import phenotype_meta_check, score_manifest_check
-from phenoscope.session import checkpoint_dir, fresh_store_path
+from phenoscope.session import fresh_store_path, job_scope, materialize
 from phenoscope.sinks.files import write_quoted_csv
 from phenoscope.sinks.store import Store, _text_partitions
 from phenoscope.sources.tables import Study
@@ -141,9 +141,8 @@ def run_phewas(
 ) -> DataFrame:
     """Scan (all scores, or ``scores``), write this run's result files, load the store; the rows fitted."""
     spark = inputs.scores.sparkSession
-    checkpoint_dir(spark)
     fitted = scan(inputs.only_scores(scores), q, include_intermediates).select(*SCAN_COLUMNS)
-    rows = with_run(fitted, inputs.targets).checkpoint(eager=True)
+    rows = materialize(with_run(fitted, inputs.targets))
     files = f"{root}/regressions/run-{uuid.uuid4().hex[:12]}"
     write_result_files(result_file_rows(rows), files)
     written = read_result_files(spark, files)
@@ -157,8 +156,9 @@ def phewas_run(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     root = out_dir or fresh_store_path(spark, "phewas_run")
     score_manifest_check(spark, folder, f"{root}/validation")
     phenotype_meta_check(spark, folder, f"{root}/validation")
-    inputs = ScanInputs.from_study(Study(spark, folder))
-    return run_phewas(inputs, root, Store(spark, f"{root}/store"))
+    with job_scope():
+        inputs = ScanInputs.from_study(Study(spark, folder))
+        return run_phewas(inputs, root, Store(spark, f"{root}/store"))
 
 
 def scan_summary_of(rows: DataFrame) -> DataFrame:
@@ -171,16 +171,15 @@ def scan_summary_of(rows: DataFrame) -> DataFrame:
 
 
 def scan_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_summary_of(phewas_run(spark, folder))
+    return materialize(scan_summary_of(phewas_run(spark, folder)))
 
 
 def association_result_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the scan's result files and return their rows as read back from the files."""
     root = out_dir or fresh_store_path(spark, "association_result_export")
-    inputs = ScanInputs.from_study(Study(spark, folder))
-    checkpoint_dir(spark)
-    fitted = scan(inputs).select(*SCAN_COLUMNS)
-    rows = with_run(fitted, inputs.targets).checkpoint(eager=True)
+    with job_scope():
+        inputs = ScanInputs.from_study(Study(spark, folder))
+        rows = materialize(with_run(scan(inputs).select(*SCAN_COLUMNS), inputs.targets))
     write_result_files(result_file_rows(rows), f"{root}/regressions")
     back = read_result_files(spark, f"{root}/regressions")
     return back.select("PRS_name", "phenotype", "coef", "SE", "pvalue", "OR", "formula")
@@ -219,8 +218,11 @@ def incremental_phewas_refresh(spark: SparkSession, folder: str, out_dir: str |
     """Load the first half of the scores, then refresh with the full input; return the store."""
     root = out_dir or fresh_store_path(spark, "incremental_phewas_refresh")
     store = Store(spark, f"{root}/store")
-    inputs = ScanInputs.from_study(Study(spark, folder))
-    present = sorted(r[0] for r in inputs.scores.select("prs_name").collect())
-    run_phewas(inputs, root, store, scores=present[: len(present) // 2])
-    refresh_phewas(inputs, root, store)
+    with job_scope():
+        inputs = ScanInputs.from_study(Study(spark, folder))
+        present = sorted(r[0] for r in inputs.scores.select("prs_name").collect())
+        with job_scope():
+            run_phewas(inputs, root, store, scores=present[: len(present) // 2])
+        with job_scope():
+            refresh_phewas(inputs, root, store)
     return stored_results(store)

@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from phenoscope.operators.quantiles import fits_broadcast, group_code, quantile_
 from phenoscope.operators.regression import MODEL_KEYS, build_design, fit_logistic, fit_ols, with_design
 from phenoscope.plans.inputs import score_rows, valid_targets
 from phenoscope.sources.clean import PARTICIPANT_COLUMNS, participant_clean, phenotype_clean, scored
+from phenoscope.session import job_scope, keep, materialize
 from phenoscope.sources.tables import Study
 
 BASE_COVARIATES = ("age", "sex")
@@ -55,9 +55,7 @@ class ScanInputs:
         n_scores = study.score_manifest.select("name").distinct().count()
         n_targets = study.phenotype_meta.select("variable").distinct().count()
         # one short row per phenotype, read by every stage of a scan: kept after first use
-        targets = valid_targets(study.phenotype_meta, values, study.phenotype_cell).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        targets = keep(valid_targets(study.phenotype_meta, values, study.phenotype_cell))
         covariates, unknown = model_covariates(targets)
         if unknown:
             # a model naming a covariate the cohort file lacks cannot be fitted: it yields no row
@@ -125,7 +123,7 @@ def grouped_rows(rows: DataFrame, keys: Sequence[str], q: int, groups_bound: int
     ``rows`` is read twice (ranks, then labels), so it is persisted here.
     """
     keys = list(keys)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = keep(rows)
     edges = quantile_edges(rows, keys, "prs", q, groups_bound).select(
         *keys, "edges", "n", (F.size("edges") - 2).alias("top")
     )
@@ -211,14 +209,14 @@ def scan(
 ) -> DataFrame:
     """Logistic models for binary phenotypes and least squares for the others, in scan columns."""
     rows = model_rows(inputs, q, include_intermediates)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = keep(rows)
     design = build_design(inputs.covariates, text_levels(inputs.people, inputs.covariates))
     parts = []
     if "binary" in kinds:
         binary = rows.where(F.col("kind") == "binary")
         bad = binary.groupBy(*MODEL_KEYS).agg(F.count_if(~F.col("value").isin(0.0, 1.0)).alias("_bad"))
         binary = binary.join(bad.where("_bad = 0").select(*MODEL_KEYS), MODEL_KEYS, "left_semi")
-        binary = with_design(binary, design).persist(StorageLevel.MEMORY_AND_DISK)
+        binary = keep(with_design(binary, design))
         fitted = fit_logistic(binary, design).select(
             "*",
             F.exp("coef").alias("odds_ratio"),
@@ -279,7 +277,11 @@ def _inputs(spark: SparkSession, folder: str) -> ScanInputs:
 
 def association_model_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Model rows for 10 groups, intermediates off, base covariates age and sex."""
-    rows = model_rows(_inputs(spark, folder))
+    with job_scope():
+        return materialize(_model_row_columns(model_rows(_inputs(spark, folder))))
+
+
+def _model_row_columns(rows: DataFrame) -> DataFrame:
     return rows.select(
         *MODEL_KEYS,
         "participant_id",
@@ -299,25 +301,33 @@ def _or_null(df: DataFrame, name: str, dtype: str) -> F.Column:
 
 def association_scan_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """One logistic model per score and binary phenotype."""
-    return scan(_inputs(spark, folder), kinds=("binary",)).select(*SCAN_COLUMNS)
+    with job_scope():
+        return materialize(scan(_inputs(spark, folder), kinds=("binary",)).select(*SCAN_COLUMNS))
 
 
 def association_scan_linear(spark: SparkSession, folder: str) -> DataFrame:
     """One least-squares model per score and continuous phenotype."""
-    return scan(_inputs(spark, folder), kinds=("continuous",)).select(*SCAN_COLUMNS)
+    with job_scope():
+        return materialize(scan(_inputs(spark, folder), kinds=("continuous",)).select(*SCAN_COLUMNS))
 
 
 def association_two_by_two(spark: SparkSession, folder: str) -> DataFrame:
-    return two_by_two(_inputs(spark, folder))
+    with job_scope():
+        return materialize(two_by_two(_inputs(spark, folder)))
 
 
 def association_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The scans for 4 and 10 groups, intermediates off and on."""
-    inputs = _inputs(spark, folder)
-    parts = [scan(inputs, q, inter) for q in (4, 10) for inter in (False, True)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        *MODEL_KEYS, "n_groups", "include_intermediates", "coef", "se", "p_value", "odds_ratio", "n"
-    )
+    cols = [*MODEL_KEYS, "n_groups", "include_intermediates", "coef", "se", "p_value", "odds_ratio", "n"]
+    with job_scope():
+        inputs = _inputs(spark, folder)
+        parts = []
+        for q in (4, 10):
+            for inter in (False, True):
+                # each setting is written before the next starts, so its model frame can be released
+                with job_scope():
+                    parts.append(materialize(scan(inputs, q, inter).select(*cols)))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out

@@ -14,8 +14,11 @@ A checkpoint folder is only set by us when the session has none (local runs and
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_ROOT_CONF = "phenoscope.store.root"
 
@@ -68,3 +71,42 @@ def store_root(spark: SparkSession) -> str:
 def fresh_store_path(spark: SparkSession, name: str) -> str:
     """A new, empty store folder for one run of a job (never reused, never removed)."""
     return f"{store_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# DataFrames kept (persisted) by the job running in this context, released when it is done.
+_KEPT: ContextVar[list[DataFrame] | None] = ContextVar("phenoscope_kept", default=None)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory, spilling to disk) for reuse within the running job.
+
+    Inside :func:`job_scope` the frame is released when the job's result is written; outside,
+    the caller owns it.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = _KEPT.get()
+    if kept is not None:
+        kept.append(df)
+    return df
+
+
+@contextmanager
+def job_scope():
+    """Scope of one job: frames kept inside it are released at its end."""
+    token = _KEPT.set([])
+    try:
+        yield
+    finally:
+        for df in _KEPT.get() or []:
+            df.unpersist()
+        _KEPT.reset(token)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint folder and return the written copy.
+
+    Used for job results, which are small next to the frames they are computed from, so those
+    frames can be released and a lost executor does not force recomputing the job.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

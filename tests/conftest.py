@@ -26,6 +26,9 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("phenoscope-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        # in local mode the driver JVM also runs every task; the default 1g heap is too small
+        # for a whole association job next to the cached frames of earlier tests
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")

@@ -30,23 +30,36 @@ def pieces(text: str) -> list[str]:
     return CUT.split(text)
 
 
-class PieceTable(dict):
-    """What ``compute`` gives for each distinct piece of the texts seen lately."""
+def _ends_in_mark(piece: str) -> bool:
+    """A letter, then one full stop or comma: the mark is a token of its own."""
+    return piece[-1:] in (".", ",") and piece[-2:-1].isalpha()
+
+
+class PieceTable:
+    """What ``compute`` gives for each distinct piece of the texts seen lately.
+
+    Values of neighbours add up, so a word before a full stop or comma is looked up without it.
+    """
 
     def __init__(self, compute):
         self.compute = compute
+        self.known: dict = {}
 
     def of(self, texts: list[str]) -> list[list]:
         """For each text the values of its pieces, in order."""
         cut = [pieces(t) for t in texts]
         distinct = set(chain.from_iterable(cut))
-        new = distinct.difference(self)
-        if len(self) + len(new) > PIECES_KEPT:
-            self.clear()
+        known = self.known
+        new = {p for p in distinct if p not in known}
+        if len(known) + len(new) > PIECES_KEPT:
+            known.clear()
             new = distinct
-        new = list(new)
-        self.update(zip(new, self.compute(new)))
-        return [list(map(self.__getitem__, c)) for c in cut]
+        marked = [p for p in new if _ends_in_mark(p)]
+        plain = new.difference(marked).union(p[:-1] for p in marked).union((".", ","))
+        plain = [p for p in plain if p not in known]
+        known.update(zip(plain, self.compute(plain)))
+        known.update([(p, known[p[:-1]] + known[p[-1]]) for p in marked])
+        return [list(map(known.__getitem__, c)) for c in cut]
 
 
 @lru_cache(maxsize=4)

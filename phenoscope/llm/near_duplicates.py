@@ -30,9 +30,9 @@ PERCENT = 75
 # 50 bands of 5 minima: a pair at similarity 0.75 shares no band with a chance of about 1 in 800,000.
 BANDS, ROWS = 50, 5
 MINIMA = 500  # the bands use the first half
-MARGIN = 0.0875  # 4.5 standard errors of a similarity of 0.75 estimated from 500 minima
+MARGIN = 0.0775  # four standard errors of a similarity of 0.75 estimated from 500 minima
 BLOCK = 256  # nodes of a bucket that are compared with as many others at a time
-SPREAD = 64  # tasks that can share the comparisons with one document
+COMPARED = 256  # documents that are compared with one other in a group of rows, about
 
 _random = np.random.default_rng(5)
 PLACES = _random.integers(0, 2**63, WORDS, dtype=np.uint64) | np.uint64(1)
@@ -155,7 +155,9 @@ def _similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 def _links(near: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents whose full shingle sets are similar enough."""
     near = materialize(near)
-    part = F.pmod(F.xxhash64("a"), F.lit(SPREAD))
+    parts = near.groupBy(F.col("b").alias("_b")).agg(F.ceil(F.count("*") / COMPARED).alias("parts"))
+    near = near.join(parts, F.col("b") == F.col("_b"))
+    part = F.pmod(F.xxhash64("a"), F.col("parts"))
     rows = near.select(F.col("a").alias("id"), F.col("b").alias("base"), part.alias("part"), F.lit(True).alias("other"))
     bases = near.select(F.col("b").alias("id"), F.col("b").alias("base"), part.alias("part"), F.lit(False).alias("other")).distinct()
     texts = rows.unionByName(bases).join(docs, F.col("id") == F.col("doc_id")).select("id", "base", "part", "other", "text")
@@ -204,7 +206,7 @@ def with_groups(docs: DataFrame) -> DataFrame:
     sets = named.groupBy("set_key").agg(F.min("doc_id").alias("node"))
     member = named.select("doc_id", "set_key").join(sets, "set_key").select("doc_id", "node")
     nodes = named.join(sets.withColumnRenamed("set_key", "key"), (F.col("doc_id") == F.col("node")) & (F.col("set_key") == F.col("key")))
-    nodes = nodes.dropDuplicates(["node"]).select("node", "bands", "signature")
+    nodes = materialize(nodes.dropDuplicates(["node"]).select("node", "bands", "signature"))
 
     keyed = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")

@@ -32,7 +32,8 @@ BANDS, ROWS = 50, 5
 MINIMA = 500  # the bands use the first half
 MARGIN = 0.0775  # four standard errors of a similarity of 0.75 estimated from 500 minima
 BLOCK = 256  # nodes of a bucket that are compared with as many others at a time
-COMPARED = 256  # documents that are compared with one other in a group of rows, about
+BASES = 16  # documents that others are compared with in one go, about
+COMPARED = 256  # others in one go, about
 
 _random = np.random.default_rng(5)
 PLACES = _random.integers(0, 2**63, WORDS, dtype=np.uint64) | np.uint64(1)
@@ -126,22 +127,23 @@ def _similar_in_bucket(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _confirmed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs that hold on full sets; each group of rows starts with the text the others are compared with."""
-    group, bases = None, []
+    """Pairs that hold on full sets; a group of rows starts with the few texts that the others are compared with."""
+    group, bases = None, {}
     for batch in rows:
         found = []
-        for id_, base, part, other, text in zip(*(batch.column(c).to_pylist() for c in ("id", "base", "part", "other", "text"))):
-            if (base, part) != group:
-                group, bases = (base, part), []
+        for id_, block, part, against, text in zip(*(batch.column(c).to_pylist() for c in ("id", "block", "part", "against", "text"))):
+            if (block, part) != group:
+                group, bases = (block, part), {}
             mine = shingles(text or "")
-            if not other:
-                bases.append(mine)
+            if against is None:
+                bases.setdefault(id_, []).append(mine)
                 continue
-            for theirs in bases:
-                common = len(np.intersect1d(mine, theirs, assume_unique=True))
-                if 100 * common >= PERCENT * (len(mine) + len(theirs) - common):
-                    found.append((id_, base))
-                    break
+            for base in against:
+                for theirs in bases.get(base, ()):
+                    common = len(np.intersect1d(mine, theirs, assume_unique=True))
+                    if 100 * common >= PERCENT * (len(mine) + len(theirs) - common):
+                        found.append((id_, base))
+                        break
         yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
@@ -153,15 +155,24 @@ def _similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _links(near: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of documents whose full shingle sets are similar enough."""
+    """The pairs (a, b) of documents whose full shingle sets are similar enough.
+
+    The documents b are dealt into small blocks, so a text meets all its partners of a block at once.
+    """
     near = materialize(near)
-    parts = near.groupBy(F.col("b").alias("_b")).agg(F.ceil(F.count("*") / COMPARED).alias("parts"))
-    near = near.join(parts, F.col("b") == F.col("_b"))
-    part = F.pmod(F.xxhash64("a"), F.col("parts"))
-    rows = near.select(F.col("a").alias("id"), F.col("b").alias("base"), part.alias("part"), F.lit(True).alias("other"))
-    bases = near.select(F.col("b").alias("id"), F.col("b").alias("base"), part.alias("part"), F.lit(False).alias("other")).distinct()
-    texts = rows.unionByName(bases).join(docs, F.col("id") == F.col("doc_id")).select("id", "base", "part", "other", "text")
-    grouped = texts.repartition("base", "part").sortWithinPartitions("base", "part", "other")
+    blocks = 1 + near.select("b").distinct().count() // BASES
+    dealt = near.withColumn("block", F.pmod(F.xxhash64("b"), F.lit(blocks)))
+    rows = dealt.groupBy("a", "block").agg(F.collect_set("b").alias("against"))
+    parts = rows.groupBy(F.col("block").alias("_block")).agg(F.ceil(F.count("*") / COMPARED).alias("parts"))
+    rows = rows.join(parts, F.col("block") == F.col("_block")).select(
+        F.col("a").alias("id"), "block", F.pmod(F.xxhash64("a"), F.col("parts")).alias("part"), "against"
+    )
+    used = dealt.select("b", "block").distinct().join(parts, F.col("block") == F.col("_block"))
+    used = used.select(F.col("b").alias("id"), "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    used = used.withColumn("against", F.expr("cast(null AS array<bigint>)"))
+    texts = rows.unionByName(used).join(docs, F.col("id") == F.col("doc_id")).select("id", "block", "part", "against", "text")
+    texts = texts.withColumn("other", F.col("against").isNotNull())
+    grouped = texts.repartition("block", "part").sortWithinPartitions("block", "part", "other")
     return materialize(grouped.mapInArrow(_confirmed, "a long, b long"))
 
 
@@ -203,10 +214,9 @@ def with_groups(docs: DataFrame) -> DataFrame:
     made = "n_shingles long, set_key binary, bands array<long>, signature binary"
     signed = materialize(with_text_columns(docs, "text", made, _signed).select("doc_id", "n_shingles", "set_key", "bands", "signature"))
     named = signed.where("doc_id is not null and set_key is not null")
-    sets = named.groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    member = named.select("doc_id", "set_key").join(sets, "set_key").select("doc_id", "node")
-    nodes = named.join(sets.withColumnRenamed("set_key", "key"), (F.col("doc_id") == F.col("node")) & (F.col("set_key") == F.col("key")))
-    nodes = materialize(nodes.dropDuplicates(["node"]).select("node", "bands", "signature"))
+    first = named.groupBy("set_key").agg(F.min(F.struct("doc_id", "bands", "signature")).alias("first"))
+    nodes = materialize(first.select("set_key", F.col("first.doc_id").alias("node"), "first.bands", "first.signature"))
+    member = named.select("doc_id", "set_key").join(nodes.select("set_key", "node"), "set_key").select("doc_id", "node")
 
     keyed = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")

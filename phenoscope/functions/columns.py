@@ -49,10 +49,17 @@ def run_id(prs: Column, label: Column, groups: Column, inter: Column, normalize:
     return F.substring(F.sha1(key), 1, 12)
 
 
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_number(c: Column | str) -> Column:
-    """A raw text cell as a finite double; 'NA', 'NaN', empty, '-' and other non-numbers give null."""
-    v = F.trim(F.col(c) if isinstance(c, str) else c).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    """A raw text cell as a finite double; 'NA', 'NaN', empty, '-' and other non-numbers give null.
+
+    Only decimal notation counts: a cast alone would also take '1d', '1f' and '0x1p3' as numbers.
+    """
+    text = F.trim(F.col(c) if isinstance(c, str) else c)
+    v = F.when(text.rlike(DECIMAL), text).try_cast("double")
+    return F.when(F.abs(v) != F.lit(float("inf")), v)
 
 
 def nan_to_null(c: Column | str) -> Column:

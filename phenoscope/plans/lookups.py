@@ -294,7 +294,8 @@ def phewas_points(lookup: DataFrame, alpha: float = ALPHA) -> DataFrame:
         (F.lit(1.2) * F.greatest(F.lit(1.0), F.coalesce(F.percentile(F.abs("logpxdir"), 0.99), F.lit(1.0)))).alias("ycap")
     )
     out = rows.join(cut, "GWAS").join(cap, "GWAS")
-    hit = F.col("logpxdir").isNotNull() & (F.abs("logpxdir") > -F.log10("cutoff"))
+    # a cut-off of 0 has no logarithm: no finite point lies above it
+    hit = F.coalesce(F.abs("logpxdir") > -F.log10("cutoff"), F.lit(False))
     return out.select("Code", "x", "class", "domain", "logpxdir", "P", "cutoff", hit.alias("hit"), "ycap")
 
 

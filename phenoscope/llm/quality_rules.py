@@ -127,4 +127,7 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def keep_clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that pass all rules."""
     names = docs.columns
-    return with_quality_rules(docs.withColumn("_own_text", F.col("text")), "_own_text").where("kept").select(*names)
+    ruled = with_quality_rules(docs.withColumn("_own_text", F.col("text")), "_own_text")
+    # the row number keeps the filter above the rules: pushed below, it would repeat each rule's
+    # expressions in one another, many times over
+    return ruled.withColumn("_row", F.monotonically_increasing_id()).where("kept and _row >= 0").select(*names)

@@ -23,20 +23,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
 
 
+def _unfinished(edges: DataFrame) -> DataFrame:
+    """Nodes that have two links down, or one down and one up: none once all components are stars."""
+    down = edges.select(F.col("a").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up"))
+    ends = down.unionByName(edges.select(F.col("b").alias("id"), F.lit(0).alias("down"), F.lit(1).alias("up")))
+    return ends.groupBy("id").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down > 0 and down + up > 1")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each node of ``edges`` (a, b) reaches.
 
     Edges may repeat and point either way; loops are ignored, so a node that has only a loop is not
-    in the result. Each round is checkpointed, and only a count and a checksum reach the driver.
+    in the result. Each round is checkpointed, and only a count reaches the driver.
     """
-    edges = materialize(edges.select("a", "b").where("a <> b").distinct())
-    mark = None
-    while True:
+    edges = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while _unfinished(edges).count():
         edges = materialize(_small_star(_large_star(edges)))
-        new = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if new == mark:
-            break
-        mark = new
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     )

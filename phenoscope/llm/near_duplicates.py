@@ -30,10 +30,13 @@ PERCENT = 75
 # 50 bands of 5 minima: a pair at similarity 0.75 shares no band with a chance of about 1 in 800,000.
 BANDS, ROWS = 50, 5
 MINIMA = 500  # the bands use the first half
-MARGIN = 0.0775  # four standard errors of a similarity of 0.75 estimated from 500 minima
-BLOCK = 256  # nodes of a bucket that are compared with as many others at a time
-BASES = 16  # documents that others are compared with in one go, about
-COMPARED = 256  # others in one go, about
+# Signatures keep four bits of each minimum, so one in 16 unequal minima looks equal. Pairs at the least
+# similarity agree in ALIKE of the minima; those four standard errors below it are still compared in full.
+ALIKE = PERCENT / 100 + (1 - PERCENT / 100) / 16
+LEAST_ALIKE = ALIKE - 4 * (ALIKE * (1 - ALIKE) / MINIMA) ** 0.5
+BLOCK = 1024  # nodes of a bucket that are compared with as many others at a time
+BASES = 64  # documents that others are compared with in one go, about
+COMPARED = 1024  # others in one go, about
 
 _random = np.random.default_rng(5)
 PLACES = _random.integers(0, 2**63, WORDS, dtype=np.uint64) | np.uint64(1)
@@ -73,18 +76,33 @@ def _signed(texts: list[str]) -> dict[str, list]:
         low = minima(found)
         keys = (low[: BANDS * ROWS].reshape(BANDS, ROWS) * IN_BAND).sum(axis=1, dtype=np.uint64) * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
         out["bands"].append(keys.view(np.int64) if len(found) else None)
-        out["signature"].append(low.astype(np.uint8).tobytes() if len(found) else None)
+        out["signature"].append(signature(low, keys) if len(found) else None)
     return out
 
 
+def signature(low: np.ndarray, keys: np.ndarray) -> bytes:
+    """Four bits of each minimum, then 16 bits of each band's key."""
+    bits = low.astype(np.uint8) & 15
+    return (bits[::2] | bits[1::2] << 4).tobytes() + (keys >> np.uint64(48)).astype("<u2").tobytes()
+
+
 def _signatures(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, MINIMA)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, MINIMA // 2 + 2 * BANDS)
+
+
+def agreement(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of signatures: the share of equal minima, and which bands are equal."""
+    differ = a ^ b
+    minima, keys = differ[:, : MINIMA // 2], differ[:, MINIMA // 2 :]
+    equal = np.stack([minima & 15 == 0, minima >> 4 == 0], axis=2).reshape(-1, MINIMA)
+    bands = equal[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS).all(axis=2) & (keys.reshape(-1, BANDS, 2) == 0).all(axis=2)
+    return equal.mean(axis=1), bands
 
 
 def _similar_signatures(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pairs:
-        same = (_signatures(batch.column("sa")) == _signatures(batch.column("sb"))).mean(axis=1)
-        yield batch.filter(pa.array(same >= PERCENT / 100 - MARGIN)).select(["a", "b"])
+        same, _ = agreement(_signatures(batch.column("sa")), _signatures(batch.column("sb")))
+        yield batch.filter(pa.array(same >= LEAST_ALIKE)).select(["a", "b"])
 
 
 def _similar_in_bucket(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +115,7 @@ def _similar_in_bucket(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
         key, x, y, band, block, node, group = (table.column(c).to_numpy() for c in ("key", "x", "y", "band", "block", "node", "component"))
-        signature = _signatures(table.column("signature").combine_chunks())
+        signed = _signatures(table.column("signature").combine_chunks())
         starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1])])
         for start, end in zip(starts, np.r_[starts[1:], len(key)]):
             low = np.arange(start, end)[block[start:end] == x[start]]
@@ -105,10 +123,9 @@ def _similar_in_bucket(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             found = []
             for i in low:
                 at = high[(group[high] != group[i]) & ((node[high] < node[i]) | (x[start] != y[start]))]
-                same = signature[at] == signature[i]
-                near = same.mean(axis=1) >= PERCENT / 100 - MARGIN
-                bands = same[near, : BANDS * ROWS].reshape(-1, BANDS, ROWS).all(axis=2)
-                found += [(node[i], node[j]) for j, b in zip(at[near], bands) if b.argmax() == band[i]]
+                same, bands = agreement(signed[at], signed[i : i + 1])
+                near = (same >= LEAST_ALIKE) & (bands.argmax(axis=1) == band[i])
+                found += [(node[i], node[j]) for j in at[near]]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array([max(f) for f in found], pa.int64()), pa.array([min(f) for f in found], pa.int64())], ["a", "b"])
 
@@ -147,10 +164,10 @@ def _confirmed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes whose signatures are similar."""
-    signed = pairs.join(nodes.select(F.col("node").alias("a"), F.col("signature").alias("sa")), "a")
-    signed = signed.join(nodes.select(F.col("node").alias("b"), F.col("signature").alias("sb")), "b")
+    signed = pairs.join(signatures.select(F.col("node").alias("a"), F.col("signature").alias("sa")), "a")
+    signed = signed.join(signatures.select(F.col("node").alias("b"), F.col("signature").alias("sb")), "b")
     return signed.select("a", "b", "sa", "sb").mapInArrow(_similar_signatures, "a long, b long")
 
 
@@ -188,14 +205,14 @@ def _pairs_with_centres(buckets: DataFrame) -> DataFrame:
     return known.join(centres, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
 
 
-def _similar_across(buckets: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
+def _similar_across(buckets: DataFrame, groups: DataFrame, signatures: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes that share a bucket, have similar signatures and are in different groups."""
     placed = buckets.join(groups.withColumnRenamed("id", "node"), "node", "left")
     placed = placed.select("key", "band", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
     mixed = mixed.where("low < high").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     rows = placed.join(mixed, "key").withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
-    rows = rows.join(nodes.select("node", "signature"), "node")
+    rows = rows.join(signatures, "node")
     # a row goes to every pair of blocks (x, y) that its own block is part of
     rows = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("*", F.least("block", "with").alias("x"), F.greatest("block", "with").alias("y")).drop("with", "blocks")
@@ -216,13 +233,14 @@ def with_groups(docs: DataFrame) -> DataFrame:
     named = signed.where("doc_id is not null and set_key is not null")
     first = named.groupBy("set_key").agg(F.min(F.struct("doc_id", "bands", "signature")).alias("first"))
     nodes = materialize(first.select("set_key", F.col("first.doc_id").alias("node"), "first.bands", "first.signature"))
+    signatures = nodes.select("node", "signature")
     member = named.select("doc_id", "set_key").join(nodes.select("set_key", "node"), "set_key").select("doc_id", "node")
 
     keyed = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = materialize(keyed.join(shared, "key"))
-    links = _links(_similar(_pairs_with_centres(buckets), nodes), docs)
-    links = links.unionByName(_links(_similar_across(buckets, connected_components(links), nodes), docs))
+    links = _links(_similar(_pairs_with_centres(buckets), signatures), docs)
+    links = links.unionByName(_links(_similar_across(buckets, connected_components(links), signatures), docs))
     # a document whose rows have different texts is a member of several nodes, which it links
     groups = connected_components(links.unionByName(member.select(F.col("doc_id").alias("a"), F.col("node").alias("b"))))
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from phenoscope.llm.near_duplicates import with_groups
+import pyarrow as pa
+
+from phenoscope.llm.components import connected_components
+from phenoscope.llm.near_duplicates import LEAST_ALIKE, _signatures, _signed, agreement, with_groups
 
 
 def _set(text: str | None) -> set:
@@ -37,3 +40,21 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_no_documents(spark):
     assert with_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_signatures_show_the_shared_bands():
+    words = [f"w{i}" for i in range(400)]
+    found = [_signed([" ".join(w)]) for w in (words, words[:380] + ["other"] * 20, words[::-1])]
+    one, near, far = (_signatures(pa.array(f["signature"], pa.binary())) for f in found)
+    same, bands = agreement(one, near)
+    assert same[0] > LEAST_ALIKE
+    assert bands[0].tolist() == (found[0]["bands"][0] == found[1]["bands"][0]).tolist()
+    same, bands = agreement(one, far)
+    assert same[0] < LEAST_ALIKE and not bands.any()
+
+
+def test_components_of_a_chain_a_star_and_a_loop(spark):
+    chain = [(i, i + 1) for i in range(1, 20)]
+    edges = spark.createDataFrame([*chain, (30, 31), (32, 30), (31, 30), (40, 40)], "a long, b long")
+    got = {r.id: r.component for r in connected_components(edges).collect()}
+    assert got == {i: 1 for i in range(1, 21)} | {30: 30, 31: 30, 32: 30}

@@ -1,9 +1,9 @@
 """Text quality from how well two zstandard dictionaries compress a text.
 
 One dictionary is trained on good and one on bad labelled text. A text that the bad dictionary
-compresses better resembles bad text. The difference of the compressed sizes, divided by their sum,
-and the share that the text keeps without a dictionary (little if it repeats itself) go through a logistic curve fitted on labelled texts that
-neither dictionary has seen, which makes the score a probability.
+compresses better resembles bad text. The difference of the compressed sizes, divided by their sum, and
+the share that the text keeps without a dictionary (little if it repeats itself) go through a logistic
+curve fitted on labelled texts that neither dictionary has seen, which makes the score a probability.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from phenoscope.llm.text_columns import with_text_columns
 from phenoscope.sources.tables import read_table
 
@@ -24,6 +23,7 @@ THRESHOLD = 0.3
 HELD_OUT_OF = 5
 MAX_LABELLED = 4000  # labelled texts of each class that a fit reads at most
 DICTIONARY_BYTES = 64 << 10
+MAX_LABELLED_CHARS = 40_000  # longer texts are scored like all others, but no fit reads them
 CHARS_AT_ONCE = 2000  # a text is compressed in stretches, so that its own repeats don't outweigh the dictionary
 LEVEL = 3
 
@@ -75,7 +75,7 @@ def fit(texts: list[str], good: list[bool], first_half: list[bool]) -> QualityMo
     """
     share = (sum(good) + 1) / (len(good) + 2)
     flat = (float(np.log(share / (1 - share))), 0.0, 0.0, 0.0, 0.0, 0.0)
-    stretches = lambda kind: [t[i : i + CHARS_AT_ONCE].encode() for t, g, h in zip(texts, good, first_half) if h and g == kind for i in range(0, min(len(t), 20 * CHARS_AT_ONCE), CHARS_AT_ONCE)]
+    stretches = lambda kind: [t[i : i + CHARS_AT_ONCE].encode() for t, g, h in zip(texts, good, first_half) if h and g == kind for i in range(0, len(t), CHARS_AT_ONCE)]
     try:
         a, b = (zstandard.train_dictionary(DICTIONARY_BYTES, stretches(k)).as_bytes() for k in (True, False))
     except (zstandard.ZstdError, ValueError):
@@ -104,7 +104,8 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED)
     """Model from labelled documents outside the held-out fifth, ``most`` of each class at most.
 
     ``labels`` has doc_id and quality (1 good, 0 bad). A document with both labels, or none, is left
-    out. The texts of the chosen documents are the only thing that reaches the driver.
+    out, and so are those of more than MAX_LABELLED_CHARS. The texts of the chosen documents are the
+    only thing that reaches the driver.
     """
     known = labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id")
     known = known.agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most")
@@ -112,7 +113,8 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED)
     chosen = known.where("quality = 1").orderBy(*by_hash).limit(most).unionByName(known.where("quality = 0").orderBy(*by_hash).limit(most))
     chosen = chosen.select(F.col("doc_id").alias("_id"), "quality")
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-    rows = sorted(rows.select("doc_id", "quality", F.substring("text", 1, 20 * CHARS_AT_ONCE), F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_OF <= 2).collect(), key=lambda r: (r[0], r[2] or ""))
+    rows = rows.where(F.coalesce(F.length("text"), F.lit(0)) <= MAX_LABELLED_CHARS)
+    rows = sorted(rows.select("doc_id", "quality", "text", F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_OF <= 2).collect(), key=lambda r: (r[0], r[2] or ""))
     return fit([r[2] or "" for r in rows], [r[1] == 1 for r in rows], [r[3] for r in rows])
 
 

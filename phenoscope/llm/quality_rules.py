@@ -1,10 +1,12 @@
 """Quality rules on whole texts, in DataFrame functions only.
 
 Base rules reject texts that are short or repeat themselves. The others compare two histograms of a
-text with those of its language over the whole corpus: kinds of characters (letters, capitals,
-digits, spaces, punctuation, signs) and common words. The measure is the Jensen-Shannon distance, 0
-for equal and 1 for disjoint histograms. Short texts have chance histograms, so each comparison
-needs a least length.
+text with those usual in its language: kinds of characters (letters, capitals, digits, spaces,
+punctuation, signs) and common words. The usual share of each kind or word is
+the median over the distinct texts of the language that pass the base rules, so neither copies nor
+long texts nor a large minority of another make-up move it. The measure is the Jensen-Shannon
+distance, 0 for equal and 1 for disjoint histograms. Short texts have chance histograms, so each
+comparison needs a least length.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phenoscope.session import materialize
 from phenoscope.sources.tables import read_table
 
 SPACE = r"\x20\x09-\x0D"
@@ -23,8 +26,12 @@ LANGUAGES = ("en", "de", "fr", "es")
 KINDS = ("lower", "upper", "digit", "space", "mark", "sign")
 MAX_KIND_DISTANCE, KIND_CHARS = 0.25, 100
 MAX_WORD_DISTANCE, WORD_WORDS = 0.24, 100
+# Shares are counted in steps of 1 / STEPS, so an exact median needs no more memory than STEPS counts.
+STEPS = 10_000
+LANGUAGES_SENT = 100_000  # languages whose references are broadcast at most: about 30 MB
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURED = ("_lang", "_text_key", "_kinds", "_common")
 
 
 def _without(text: str, kind: str) -> Column:
@@ -56,13 +63,6 @@ def _language(df: DataFrame, lang_col: str) -> Column:
     return F.when(lang.isin(*LANGUAGES), lang).otherwise("other")
 
 
-def language_references(df: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Both histograms of each language over all rows of ``df``: five rows at most."""
-    counted = _with_histograms(df, text_col).select(_language(df, lang_col).alias("_lang"), "_kinds", "_common")
-    sums = lambda c, n: F.array(*[F.sum(F.col(c)[i]) for i in range(n)])
-    return counted.groupBy("_lang").agg(sums("_kinds", len(KINDS)).alias("_lang_kinds"), sums("_common", len(COMMON_WORDS) + 1).alias("_lang_common"))
-
-
 def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0.0), lambda s, x: s + x)
 
@@ -72,7 +72,7 @@ def jensen_shannon_distance(a: Column, b: Column) -> Column:
     share = lambda counts: F.transform(counts, lambda v: v / F.nullif(_total(counts), F.lit(0.0)))
     part = lambda u, m: F.when(u > 0, u * F.log2(u / m)).otherwise(0.0)
     parts = F.zip_with(share(a), share(b), lambda u, v: (part(u, (u + v) / 2) + part(v, (u + v) / 2)) / 2)
-    return F.sqrt(F.greatest(_total(parts), F.lit(0.0)))
+    return F.sqrt(F.abs(_total(parts)))  # rounding can leave the total of equal histograms just below 0
 
 
 def _repeat_words() -> Column:
@@ -84,50 +84,85 @@ def _repeat_words() -> Column:
             OR (i >= 2 AND array_contains(_repeats, _runs[i - 2])))) AS bigint) END""")
 
 
-def with_quality_rules(df: DataFrame, text_col: str = "text", lang_col: str = "lang", references: DataFrame | None = None) -> DataFrame:
-    """``df`` with the counts of COUNTS, kind_distance, word_distance, base_failed and kept.
-
-    ``references`` are the language histograms, by default those of ``df``. Null and empty texts
-    have no words and fail the base rules. Without a language column, or with an unknown language,
-    a text is compared with all others of no known language. Every row stays; columns of ``df`` with
-    the new names are replaced.
-    """
-    references = language_references(df, text_col, lang_col) if references is None else references
+def _own_columns(df: DataFrame) -> list[Column]:
     made = {*COUNTS, "kind_distance", "word_distance", "base_failed", "kept"}
-    own = [c for c in df.columns if c.lower() not in made]
-    source = df.select(*[F.col(f"`{c}`") for c in own], F.col(f"`{text_col}`").alias("_source"), _language(df, lang_col).alias("_lang"))
+    return [F.col(f"`{c}`") for c in df.columns if c.lower() not in made and c not in MEASURED]
+
+
+def _measured(df: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    """``df`` with the counts of COUNTS, base_failed and the columns of MEASURED."""
+    own = _own_columns(df)
+    source = df.select(*own, F.col(f"`{text_col}`").alias("_source"), _language(df, lang_col).alias("_lang"))
     out = _with_histograms(source, "_source")
     run = lambda i: F.xxhash64(F.col("_words")[i], F.col("_words")[i + 1], F.col("_words")[i + 2])
     runs = F.when(F.size("_words") >= 3, F.transform(F.sequence(F.lit(0), F.size("_words") - 3), run)).otherwise(F.expr("cast(array() AS array<bigint>)"))
     out = out.withColumn("_runs", runs).withColumn("_sorted", F.sort_array("_runs"))
     out = out.withColumn("_repeats", F.array_distinct(F.filter("_sorted", lambda h, i: (i > 0) & (h == F.col("_sorted")[F.greatest(i - 1, F.lit(0))]))))
     out = out.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda line: line.rlike(f"[^{SPACE}]")))
-    out = out.join(F.broadcast(references), "_lang", "left")
     out = out.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": (F.length("_text") - F.col("_kinds")[3]).cast("long"),
         "n_symbols": (F.length("_no_upper") - F.length(F.regexp_replace("_no_upper", "[#*$%&|<>]+", ""))).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": _repeat_words(),
-        "kind_distance": F.when(F.length("_text") >= KIND_CHARS, jensen_shannon_distance(F.col("_kinds"), F.col("_lang_kinds"))),
-        "word_distance": F.when(F.size("_words") >= WORD_WORDS, jensen_shannon_distance(F.col("_common"), F.col("_lang_common"))),
+        "_text_key": F.xxhash64("_text"),
     })
     out = out.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
+    return out.select(*own, *COUNTS, "base_failed", *MEASURED)
+
+
+def _references(measured: DataFrame) -> DataFrame:
+    """(_lang, _lang_kinds, _lang_common): the median shares of each known language."""
+    steps = lambda c: F.transform(c, lambda v: F.round(STEPS * v / _total(F.col(c))).cast("int")).alias(c)
+    texts = measured.where("_lang is not null and not base_failed").select("_lang", "_text_key", steps("_kinds"), steps("_common")).distinct()
+    medians = lambda c, n: F.array(*[F.median(F.col(c)[i]) for i in range(n)])
+    return texts.groupBy("_lang").agg(medians("_kinds", len(KINDS)).alias("_lang_kinds"), medians("_common", len(COMMON_WORDS) + 1).alias("_lang_common"))
+
+
+def language_references(df: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Both usual histograms of each known language of ``df`` that has a text passing the base rules."""
+    return _references(_measured(df, text_col, lang_col))
+
+
+def _judged(measured: DataFrame, references: DataFrame | None = None) -> DataFrame:
+    """Measured rows with both distances and the verdict; ``references`` are by default those of the rows."""
+    if references is None:
+        measured = materialize(measured)
+        references = materialize(_references(measured))
+    small = references.count() <= LANGUAGES_SENT
+    out = measured.join(F.broadcast(references) if small else references, "_lang", "left")
+    out = out.withColumns({
+        "kind_distance": F.when(_total(F.col("_kinds")) >= KIND_CHARS, jensen_shannon_distance(F.col("_kinds"), F.col("_lang_kinds"))),
+        "word_distance": F.when(F.col("n_words") >= WORD_WORDS, jensen_shannon_distance(F.col("_common"), F.col("_lang_common"))),
+    })
     far = (F.coalesce("kind_distance", F.lit(0.0)) > MAX_KIND_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
     out = out.withColumn("kept", ~F.col("base_failed") & ~far)
-    return out.select(*[F.col(f"`{c}`") for c in own], *COUNTS, "kind_distance", "word_distance", "base_failed", "kept")
+    return out.select(*_own_columns(measured), *COUNTS, "kind_distance", "word_distance", "base_failed", "kept")
+
+
+def with_quality_rules(df: DataFrame, text_col: str = "text", lang_col: str = "lang", references: DataFrame | None = None) -> DataFrame:
+    """``df`` with the counts of COUNTS, kind_distance, word_distance, base_failed and kept.
+
+    ``references`` are the usual histograms of the languages, by default those of ``df``, whose rows
+    are then written once with their counts. Null and empty texts have no words and fail the base
+    rules. Without a language column, or with an unknown language, a text is compared with all others
+    of no known language. Every row stays; columns of ``df`` with the new names are replaced.
+    """
+    return _judged(_measured(df, text_col, lang_col), references)
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts and verdict of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    return with_quality_rules(docs).select("doc_id", *COUNTS, "base_failed", "kept", "kind_distance", "word_distance")
+    # only the counts are written, not the texts
+    judged = _judged(_measured(docs, "text", "lang").drop("text"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "kind_distance", "word_distance")
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that pass all rules."""
     names = docs.columns
-    ruled = with_quality_rules(docs.withColumn("_own_text", F.col("text")), "_own_text")
+    ruled = with_quality_rules(docs)
     # the row number keeps the filter above the rules: pushed below, it would repeat each rule's
     # expressions in one another, many times over
     return ruled.withColumn("_row", F.monotonically_increasing_id()).where("kept and _row >= 0").select(*names)

@@ -120,6 +120,21 @@ def test_rules_count_as_stated(docs):
         assert (got[i].n_words, got[i].word_chars, got[i].n_repeat_words, got[i].base_failed) == (len(words), sum(map(len, words)), len(covered), failed)
 
 
+def drawn(rng: random.Random, letters: str, words: int) -> str:
+    """Text of drawn letters, made up for the tests."""
+    return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(3, 8))) for _ in range(words))
+
+
+def test_a_third_of_other_make_up_does_not_reject_clean_texts(spark):
+    rng = random.Random(5)
+    clean = [drawn(rng, "abcdefghijklmnop", 120) for _ in range(60)]
+    tables = [drawn(rng, "0123456789", 600) for _ in range(30)]
+    copies = [tables[0]] * 100
+    rows = [(t, "en", t in clean) for t in clean + tables + copies]
+    got = quality_rules.with_quality_rules(spark.createDataFrame(rows, "text string, lang string, clean boolean")).collect()
+    assert [r.kept for r in got] == [r.clean for r in got]
+
+
 def test_secrets_of_one_owner_are_added_and_examples_are_not(spark):
     live, example, hexes = "Zq8" + "aB3xK9mQ" * 3, "Ex4" + "mPle7Key" * 3, "0123456789abcdef" * 2
     rows = [(i, f"use {example} here", f"src{i}") for i in range(4)]

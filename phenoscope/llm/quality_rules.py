@@ -2,7 +2,7 @@
 
 Base rules reject texts that are short or repeat themselves. The others compare two histograms of a
 text with those usual in its language: kinds of characters (letters, capitals, digits, spaces,
-punctuation, signs) and common words. The usual share of each kind or word is
+punctuation, letters without case, signs) and common words. The usual share of each kind or word is
 the median over the distinct texts of the language that pass the base rules, so neither copies nor
 long texts nor a large minority of another make-up move it. The measure is the Jensen-Shannon
 distance, 0 for equal and 1 for disjoint histograms. Short texts have chance histograms, so each
@@ -22,8 +22,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = ("the", "of", "and", "to", "in", "der", "die", "und", "das", "de", "la", "le", "et", "les", "que", "el", "en")
-LANGUAGES = ("en", "de", "fr", "es")
-KINDS = ("lower", "upper", "digit", "space", "mark", "sign")
+KINDS = ("lower", "upper", "digit", "space", "mark", "caseless", "sign")
 MAX_KIND_DISTANCE, KIND_CHARS = 0.25, 100
 MAX_WORD_DISTANCE, WORD_WORDS = 0.24, 100
 # Shares are counted in steps of 1 / STEPS, so an exact median needs no more memory than STEPS counts.
@@ -43,7 +42,7 @@ def _with_histograms(df: DataFrame, text_col: str) -> DataFrame:
     out = df.withColumn("_text", F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")))
     out = out.withColumn("_words", F.filter(F.split("_text", f"[{SPACE}]+"), lambda w: w != ""))
     left = "_text"
-    for name, kind in zip(KINDS, (r"\p{Ll}", r"\p{Lu}", r"\p{N}", SPACE, ".,;:!?'\"()\\-")):
+    for name, kind in zip(KINDS, (r"\p{Ll}", r"\p{Lu}", r"\p{N}", SPACE, ".,;:!?'\"()\\-", r"\p{Lo}")):
         out = out.withColumn(f"_no_{name}", _without(left, kind))
         left = f"_no_{name}"
     sizes = [F.length(c) for c in ("_text", *(f"_no_{k}" for k in KINDS[:-1]))]
@@ -56,11 +55,11 @@ def _with_histograms(df: DataFrame, text_col: str) -> DataFrame:
 
 
 def _language(df: DataFrame, lang_col: str) -> Column:
-    """One of LANGUAGES, or "other": few values, whatever the column holds."""
+    """The language in lower case; null if it is unknown: no column, null, blank or "und" (undetermined)."""
     if lang_col not in df.columns:
-        return F.lit("other")
-    lang = F.lower(F.col(f"`{lang_col}`").cast("string"))
-    return F.when(lang.isin(*LANGUAGES), lang).otherwise("other")
+        return F.lit(None).cast("string")
+    lang = F.lower(F.trim(F.col(f"`{lang_col}`").cast("string")))
+    return F.when(~lang.isin("", "und"), lang)
 
 
 def _total(counts: Column) -> Column:
@@ -145,8 +144,8 @@ def with_quality_rules(df: DataFrame, text_col: str = "text", lang_col: str = "l
 
     ``references`` are the usual histograms of the languages, by default those of ``df``, whose rows
     are then written once with their counts. Null and empty texts have no words and fail the base
-    rules. Without a language column, or with an unknown language, a text is compared with all others
-    of no known language. Every row stays; columns of ``df`` with the new names are replaced.
+    rules. A text of unknown language is not compared: its distances are null and the base rules
+    decide. Every row stays; columns of ``df`` with the new names are replaced.
     """
     return _judged(_measured(df, text_col, lang_col), references)
 

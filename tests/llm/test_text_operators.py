@@ -135,6 +135,16 @@ def test_a_third_of_other_make_up_does_not_reject_clean_texts(spark):
     assert [r.kept for r in got] == [r.clean for r in got]
 
 
+def test_each_language_has_its_own_reference(spark):
+    rng = random.Random(6)
+    hangul = "".join(map(chr, range(0xAC00, 0xAC40)))
+    rows = [(drawn(rng, letters, 120), lang, True) for lang, letters in (("ru", "абвгдежзиклмноп"), ("ko", hangul)) for _ in range(30)]
+    rows += [(drawn(rng, "★☆◆◇", 120), "ko", False), (drawn(rng, "0123456789", 120), None, True)]
+    got = quality_rules.with_quality_rules(spark.createDataFrame(rows, "text string, lang string, clean boolean")).collect()
+    assert [r.kept for r in got] == [r.clean for r in got]
+    assert [r.kind_distance is None for r in got] == [r.lang is None for r in got]
+
+
 def test_secrets_of_one_owner_are_added_and_examples_are_not(spark):
     live, example, hexes = "Zq8" + "aB3xK9mQ" * 3, "Ex4" + "mPle7Key" * 3, "0123456789abcdef" * 2
     rows = [(i, f"use {example} here", f"src{i}") for i in range(4)]

@@ -45,6 +45,16 @@ def test_one_far_covariate_row_keeps_its_model_and_separation_drops_one(spark):
     assert abs(got.se["far"] - np.sqrt(np.linalg.inv(h)[1, 1])) < 1e-6
 
 
+def test_the_unit_of_a_covariate_does_not_matter(spark):
+    rng = np.random.default_rng(1)
+    c, a = np.tile([0.0, 1.0], 200), rng.normal(size=400)
+    v = (rng.random(400) < 1 / (1 + np.exp(-(0.7 * c + 0.8 * a)))).astype(float)
+    rows, design = _rows(spark, {"usual": (c, a, v), "small": (c, a * 1e-5, v), "far": (c, a * 1e3 + 1e5, v)})
+    got = fit_logistic(rows, design).toPandas().set_index("target_code")
+    assert sorted(got.index) == ["far", "small", "usual"]
+    assert np.ptp(got.coef) < 1e-6 and np.ptp(got.se) < 1e-6
+
+
 def test_only_decimal_notation_is_a_number(spark):
     cells = [" 1", "1.0", "-2.5e3", ".5", "3.", "1d", "1f", "0x1p3", "NaN", "Infinity", "-", "", None, "1e999"]
     df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, cell string")

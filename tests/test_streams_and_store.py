@@ -44,6 +44,20 @@ def rows_of(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
+def test_streams_read_tables_stored_as_a_file_or_as_a_folder(spark, sf0001):
+    parted = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs = {
+        "score_value": ingest.score_stream_ingest,
+        "phenotype_cell": ingest.phenotype_stream_ingest,
+        "assoc_result_file": ingest.result_load_stream,
+    }
+    for name, job in jobs.items():
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{parted}/{name}.parquet")
+        single, several = job(spark, sf0001), job(spark, parted)
+        assert single.count() > 0
+        assert single.exceptAll(several).count() == several.exceptAll(single).count() == 0
+
+
 def test_score_stream_with_restart_equals_clean_table(spark, sf0001):
     files = split_table(os.path.join(sf0001, "score_value.parquet"), 5, reverse=True)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -58,6 +58,19 @@ def test_streams_read_tables_stored_as_a_file_or_as_a_folder(spark, sf0001):
         assert single.exceptAll(several).count() == several.exceptAll(single).count() == 0
 
 
+def test_wide_phenotype_tables_become_long_cells(spark, sf0001):
+    expected = []
+    for name in ("phecodes_hes", "nmr_metabolites", "lifestyle_touchscreen"):
+        for row in pq.read_table(f"{sf0001}/wide_{name}.parquet").to_pylist():
+            person = row.pop("ID")
+            for column, cell in row.items():
+                variable = column[1:].replace("_", ".") if name == "phecodes_hes" else column
+                expected.append((f"{name}.csv", person, variable, cell))
+    got = cleaned.phenotype_wide_read(spark, sf0001)
+    assert got.columns == ["class_file", "participant_id", "variable", "cell"]
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, expected))
+
+
 def test_score_stream_with_restart_equals_clean_table(spark, sf0001):
     files = split_table(os.path.join(sf0001, "score_value.parquet"), 5, reverse=True)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -34,6 +34,9 @@ MINIMA = 500  # the bands use the first half
 # similarity agree in ALIKE of the minima; those four standard errors below it are still compared in full.
 ALIKE = PERCENT / 100 + (1 - PERCENT / 100) / 16
 LEAST_ALIKE = ALIKE - 4 * (ALIKE * (1 - ALIKE) / MINIMA) ** 0.5
+# Minima of a small set are few different values, so their agreement varies more than that. Two sets of at
+# most FEW shingles are compared by the shingles themselves; a set under 48 resembles no larger one enough.
+FEW = 64
 BLOCK = 1024  # nodes of a bucket that are compared with as many others at a time
 BASES = 64  # documents that others are compared with in one go, about
 COMPARED = 1024  # others in one go, about
@@ -68,7 +71,7 @@ def minima(hashes: np.ndarray) -> np.ndarray:
 
 
 def _signed(texts: list[str]) -> dict[str, list]:
-    out: dict[str, list] = {"n_shingles": [], "set_key": [], "bands": [], "signature": []}
+    out: dict[str, list] = {"n_shingles": [], "set_key": [], "bands": [], "signature": [], "few": []}
     for text in texts:
         found = shingles(text)
         out["n_shingles"].append(len(found))
@@ -77,6 +80,7 @@ def _signed(texts: list[str]) -> dict[str, list]:
         keys = (low[: BANDS * ROWS].reshape(BANDS, ROWS) * IN_BAND).sum(axis=1, dtype=np.uint64) * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
         out["bands"].append(keys.view(np.int64) if len(found) else None)
         out["signature"].append(signature(low, keys) if len(found) else None)
+        out["few"].append((found >> np.uint64(32)).astype("<u4").tobytes() if 0 < len(found) <= FEW else None)
     return out
 
 
@@ -99,10 +103,30 @@ def agreement(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return equal.mean(axis=1), bands
 
 
+def _small_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Half of each shingle's hash, a row for each set, and which places of the rows are used: none for large sets."""
+    held = [s or b"" for s in column.to_pylist()]
+    used = np.arange(FEW) < np.array([len(s) // 4 for s in held], np.int64)[:, None]
+    sets = np.zeros(used.shape, np.uint64)
+    sets[used] = np.frombuffer(b"".join(held), "<u4")
+    return sets, used
+
+
+def _alike(same: np.ndarray, common: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Pairs to compare in full: by common shingles if both sets are small (sizes above 0), else by equal minima.
+
+    Half hashes can only add to the common shingles, so no similar pair of small sets is left out.
+    """
+    return np.where((n_a > 0) & (n_b > 0), 100 * common >= PERCENT * (n_a + n_b - common), same >= LEAST_ALIKE)
+
+
 def _similar_signatures(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pairs:
         same, _ = agreement(_signatures(batch.column("sa")), _signatures(batch.column("sb")))
-        yield batch.filter(pa.array(same >= LEAST_ALIKE)).select(["a", "b"])
+        (a, in_a), (b, in_b) = _small_sets(batch.column("fa")), _small_sets(batch.column("fb"))
+        pair = np.arange(len(a), dtype=np.uint64)[:, None] << np.uint64(32)
+        common = (np.isin(a | pair, (b | pair)[in_b]) & in_a).sum(axis=1)
+        yield batch.filter(pa.array(_alike(same, common, in_a.sum(axis=1), in_b.sum(axis=1)))).select(["a", "b"])
 
 
 def _similar_in_bucket(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,6 +140,8 @@ def _similar_in_bucket(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
         key, x, y, band, block, node, group = (table.column(c).to_numpy() for c in ("key", "x", "y", "band", "block", "node", "component"))
         signed = _signatures(table.column("signature").combine_chunks())
+        small, used = _small_sets(table.column("few"))
+        sizes = used.sum(axis=1)
         starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1])])
         for start, end in zip(starts, np.r_[starts[1:], len(key)]):
             low = np.arange(start, end)[block[start:end] == x[start]]
@@ -124,7 +150,8 @@ def _similar_in_bucket(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for i in low:
                 at = high[(group[high] != group[i]) & ((node[high] < node[i]) | (x[start] != y[start]))]
                 same, bands = agreement(signed[at], signed[i : i + 1])
-                near = (same >= LEAST_ALIKE) & (bands.argmax(axis=1) == band[i])
+                common = (np.isin(small[at], small[i][used[i]]) & used[at]).sum(axis=1) if sizes[i] else np.zeros(len(at), np.int64)
+                near = _alike(same, common, sizes[at], sizes[i]) & (bands.argmax(axis=1) == band[i])
                 found += [(node[i], node[j]) for j in at[near]]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array([max(f) for f in found], pa.int64()), pa.array([min(f) for f in found], pa.int64())], ["a", "b"])
@@ -166,9 +193,9 @@ def _confirmed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similar(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes whose signatures are similar."""
-    signed = pairs.join(signatures.select(F.col("node").alias("a"), F.col("signature").alias("sa")), "a")
-    signed = signed.join(signatures.select(F.col("node").alias("b"), F.col("signature").alias("sb")), "b")
-    return signed.select("a", "b", "sa", "sb").mapInArrow(_similar_signatures, "a long, b long")
+    signed = pairs.join(signatures.select(F.col("node").alias("a"), F.col("signature").alias("sa"), F.col("few").alias("fa")), "a")
+    signed = signed.join(signatures.select(F.col("node").alias("b"), F.col("signature").alias("sb"), F.col("few").alias("fb")), "b")
+    return signed.select("a", "b", "sa", "sb", "fa", "fb").mapInArrow(_similar_signatures, "a long, b long")
 
 
 def _links(near: DataFrame, docs: DataFrame) -> DataFrame:
@@ -228,12 +255,12 @@ def with_groups(docs: DataFrame) -> DataFrame:
     group. A row without doc_id is not compared: it is kept, without component_id.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    made = "n_shingles long, set_key binary, bands array<long>, signature binary"
-    signed = materialize(with_text_columns(docs, "text", made, _signed).select("doc_id", "n_shingles", "set_key", "bands", "signature"))
+    made = "n_shingles long, set_key binary, bands array<long>, signature binary, few binary"
+    signed = materialize(with_text_columns(docs, "text", made, _signed).select("doc_id", "n_shingles", "set_key", "bands", "signature", "few"))
     named = signed.where("doc_id is not null and set_key is not null")
-    first = named.groupBy("set_key").agg(F.min(F.struct("doc_id", "bands", "signature")).alias("first"))
-    nodes = materialize(first.select("set_key", F.col("first.doc_id").alias("node"), "first.bands", "first.signature"))
-    signatures = nodes.select("node", "signature")
+    first = named.groupBy("set_key").agg(F.min(F.struct("doc_id", "bands", "signature", "few")).alias("first"))
+    nodes = materialize(first.select("set_key", F.col("first.doc_id").alias("node"), "first.bands", "first.signature", "first.few"))
+    signatures = nodes.select("node", "signature", "few")
     member = named.select("doc_id", "set_key").join(nodes.select("set_key", "node"), "set_key").select("doc_id", "node")
 
     keyed = nodes.select("node", F.posexplode("bands").alias("band", "key"))

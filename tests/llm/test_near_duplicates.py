@@ -7,7 +7,7 @@ import random
 import pyarrow as pa
 
 from phenoscope.llm.components import connected_components
-from phenoscope.llm.near_duplicates import LEAST_ALIKE, _signatures, _signed, agreement, with_groups
+from phenoscope.llm.near_duplicates import LEAST_ALIKE, _signatures, _signed, _similar_signatures, agreement, with_groups
 
 
 def _set(text: str | None) -> set:
@@ -53,6 +53,18 @@ def test_signatures_show_the_shared_bands():
     assert same[0] < LEAST_ALIKE and not bands.any()
 
 
+def test_no_similar_pair_of_short_texts_is_left_out():
+    # seven words and one more: three of four shingles are common
+    texts = [" ".join(f"w{i}x{j}" for j in range(8)) for i in range(20_000)]
+    short, long = (_signed(t) for t in ([t.rsplit(" ", 1)[0] for t in texts], texts))
+    columns = {"a": pa.array(range(len(texts))), "b": pa.array(range(len(texts)))}
+    columns |= {k: pa.array(f[c], pa.binary()) for k, f, c in (("sa", short, "signature"), ("sb", long, "signature"), ("fa", short, "few"), ("fb", long, "few"))}
+    batch = pa.RecordBatch.from_pydict(columns)
+    same, _ = agreement(_signatures(batch.column("sa")), _signatures(batch.column("sb")))
+    assert (same < LEAST_ALIKE).any()  # equal minima alone would lose some
+    assert sum(b.num_rows for b in _similar_signatures(iter([batch]))) == len(texts)
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain = [(i, i + 1) for i in range(1, 20)]
     edges = spark.createDataFrame([*chain, (30, 31), (32, 30), (31, 30), (40, 40)], "a long, b long")

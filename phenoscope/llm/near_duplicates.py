@@ -12,6 +12,7 @@ still in different groups have their remaining pairs compared, across groups and
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from phenoscope.llm.components import connected_components
 from phenoscope.llm.text_columns import with_text_columns
-from phenoscope.session import materialize
+from phenoscope.session import checkpoint_dir, materialize
 from phenoscope.sources.tables import read_table
 
 WORDS = 5
@@ -282,6 +283,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without all but the first of each near-duplicate group."""
-    gone = with_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """One row of each near-duplicate group, the first as the rows are stored.
+
+    Rows count by themselves, so repeated rows of a document and copies without doc_id go as well. They
+    are written with a number first: one made anew at each read could differ.
+    """
+    path = f"{checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex[:12]}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    rows = spark.read.parquet(path)
+    groups = with_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    gone = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
+    return rows.join(gone, F.col("_row") == F.col("_gone"), "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

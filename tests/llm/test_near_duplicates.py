@@ -7,7 +7,7 @@ import random
 import pyarrow as pa
 
 from phenoscope.llm.components import connected_components
-from phenoscope.llm.near_duplicates import LEAST_ALIKE, _signatures, _signed, _similar_signatures, agreement, with_groups
+from phenoscope.llm.near_duplicates import LEAST_ALIKE, _signatures, _signed, _similar_signatures, agreement, keep_one_of_each, with_groups
 
 
 def _set(text: str | None) -> set:
@@ -38,6 +38,14 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {i: (got[i].component_id, got[i].n_shingles, got[i].kept) for i in got} == {i: (g, len(sets[i]), g == i) for i, g in enumerate(group)}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    rows = [(1, texts[0])] * 3 + [(None, texts[1])] * 2 + [(2, texts[2]), (3, texts[2]), (3, texts[3]), (None, None)]
+    got = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert got.columns == ["doc_id", "text"]
+    assert sorted(r.text or "" for r in got.collect()) == ["", *texts]
+
+
 def test_no_documents(spark):
     assert with_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

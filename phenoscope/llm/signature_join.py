@@ -36,6 +36,8 @@ PAIRS_AT_ONCE = 2048  # pairs of nodes that are opened together
 PARTNERS = 1024  # texts compared with the same text in one go, about
 COUNTED_TOGETHER = 4096  # texts over which frequent shingles are counted
 FREQUENT_IN = 256  # a shingle of one in so many texts counts as frequent
+KEY_SHIFT = np.uint64(16)  # buckets go by 48 bits of a shingle: two in one bucket only add texts to compare
+SENT = 1_000_000  # rows of ids that are sent to all tasks at most: 32 MB
 MOST_FREQUENT = 1 << 18  # frequent shingles put last at most: 2 MB
 
 
@@ -86,7 +88,7 @@ def _signed(last: np.ndarray):
             found = shingles(text)
             out["n_shingles"].append(len(found))
             out["set_key"].append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-            out["firsts"].append(first_shingles(found, last).view(np.int64) if len(found) else None)
+            out["firsts"].append((first_shingles(found, last) >> KEY_SHIFT).view(np.int64) if len(found) else None)
             out["bits"].append(bitmap(found).tobytes() if len(found) else None)
         return out
 
@@ -198,7 +200,10 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("parts"))
     partners = pairs.join(parts, "b").select(F.col("a").alias("id"), "b", F.pmod(F.hash("a"), "parts").alias("part"))
     bases = parts.select(F.col("b").alias("id"), "b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    rows = bases.unionByName(partners).join(texts, F.col("id") == F.col("node")).select("id", "b", "part", "text")
+    wanted = bases.unionByName(partners)
+    # few ids go to where the texts are; else both are dealt by id
+    wanted = F.broadcast(wanted) if 2 * pairs.count() + 1 <= SENT else wanted
+    rows = wanted.join(texts, F.col("id") == F.col("node")).select("id", "b", "part", "text")
     rows = rows.withColumn("other", F.col("id") != F.col("b"))
     grouped = rows.repartition("b", "part").sortWithinPartitions("b", "part", "other").select("id", "b", "part", "text")
     return materialize(grouped.mapInArrow(_linked, "a long, b long"))
@@ -260,10 +265,10 @@ def with_links(docs: DataFrame) -> DataFrame:
     # documents with equal sets are one node, named by the smallest of their ids
     member = materialize(named.select("doc_id", "set_key").join(named.groupBy("set_key").agg(F.min("doc_id").alias("node")), "set_key"))
     nodes = named.join(member.where("doc_id = node").select("set_key", "node").distinct(), "set_key").where("doc_id = node")
-    nodes = stored(nodes.select("node", "n_shingles", "firsts", "bits"), "nodes")
+    buckets = materialize(_buckets(nodes.select("node", "firsts")))
+    nodes = stored(nodes.select("node", "n_shingles", "bits"), "nodes")
     texts = docs.select(F.col("doc_id").alias("node"), "text")
 
-    buckets = materialize(_buckets(nodes))
     links = _links(_with_centres(buckets, nodes), texts)
     links = links.unionByName(_links(_across(buckets, connected_components(links), nodes), texts))
     groups = connected_components(links.unionByName(member.select(F.col("doc_id").alias("a"), F.col("node").alias("b"))))

@@ -29,14 +29,14 @@ from phenoscope.session import materialize, stored
 from phenoscope.sources.tables import read_table
 
 PERCENT = 80
-WORDS_IN_BITMAP = 32  # of 64 bits
+BITMAP = 256  # bytes of the shortest bitmap; longer ones have 4, 16, ... times as many, a bit for each shingle at least
 FAN = 8  # nodes below each node of a tree
 BLOCK = 1024  # texts of a bucket in one tree
-PAIRS_AT_ONCE = 2048  # pairs of nodes that are opened together
+PAIRS_AT_ONCE = 2048  # pairs of nodes with the shortest bitmaps that are opened together
 PARTNERS = 1024  # texts compared with the same text in one go, about
 COUNTED_TOGETHER = 4096  # texts over which frequent shingles are counted
 FREQUENT_IN = 256  # a shingle of one in so many texts counts as frequent
-KEY_SHIFT = np.uint64(16)  # buckets go by 48 bits of a shingle: two in one bucket only add texts to compare
+KEY_BITS = 48  # buckets go by so many bits of a shingle: two in one bucket only add texts to compare
 SENT = 1_000_000  # rows of ids that are sent to all tasks at most: 32 MB
 MOST_FREQUENT = 1 << 18  # frequent shingles put last at most: 2 MB
 
@@ -68,19 +68,29 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def first_shingles(found: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The part of a set in which it shares a shingle with every set that it links with."""
+    """Keys, in the order of all shingles, of the part of a set in which it shares one with every set that it links with."""
     n = len(found) - -(-PERCENT * len(found) // 100) + 1
     late = last[np.minimum(np.searchsorted(last, found), len(last) - 1)] == found if len(last) else np.zeros(len(found), bool)
-    return np.concatenate([found[~late][:n], found[late]])[:n]
+    keys = found >> np.uint64(64 - KEY_BITS)
+    return np.concatenate([keys[~late][:n], keys[late][:n] | np.uint64(1 << KEY_BITS)])[:n]
 
 
 def bitmap(found: np.ndarray) -> np.ndarray:
     """One bit for each shingle; different shingles may have the same one."""
-    bits = np.zeros(64 * WORDS_IN_BITMAP, np.uint8)
+    width = BITMAP
+    while 8 * width < len(found):
+        width *= 4
+    bits = np.zeros(8 * width, np.uint8)
     bits[found % np.uint64(len(bits))] = 1
     return np.packbits(bits)
 
 
+def as_words(bitmaps: list[bytes], width: int) -> np.ndarray:
+    """Rows of 64-bit words; the parts of longer bitmaps are laid over each other."""
+    whole = [np.frombuffer(b, np.uint64) for b in bitmaps]
+    return np.stack([b if b.nbytes == width else np.bitwise_or.reduce(b.reshape(-1, width // 8)) for b in whole])
+
+
 def _signed(last: np.ndarray):
     def signed(texts: list[str]) -> dict[str, list]:
         out: dict[str, list] = {"n_shingles": [], "set_key": [], "firsts": [], "bits": []}
@@ -88,7 +98,7 @@ def _signed(last: np.ndarray):
             found = shingles(text)
             out["n_shingles"].append(len(found))
             out["set_key"].append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-            out["firsts"].append((first_shingles(found, last) >> KEY_SHIFT).view(np.int64) if len(found) else None)
+            out["firsts"].append(first_shingles(found, last).view(np.int64) if len(found) else None)
             out["bits"].append(bitmap(found).tobytes() if len(found) else None)
         return out
 
@@ -98,17 +108,17 @@ def _signed(last: np.ndarray):
 class Trees:
     """Signature trees over rows sorted by tree; each level is a set of arrays with an entry for each node."""
 
-    def __init__(self, tree: np.ndarray, size: np.ndarray, group: np.ndarray, bits: np.ndarray):
+    def __init__(self, tree: np.ndarray, size: np.ndarray, group: np.ndarray, surplus: np.ndarray, bits: np.ndarray):
         set_bits = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
         # low and high: least and greatest size; spare: shingles of a set that share a bit with others of it
-        level = {"tree": tree, "low": size, "high": size, "spare": size - set_bits, "first": group, "last": group, "bits": bits}
+        level = {"tree": tree, "low": size, "high": size, "spare": size - set_bits, "first": group, "last": group, "surplus": surplus, "bits": bits}
         self.levels = [level]
         while len(level["tree"]) > len(np.unique(level["tree"])):
             tree = level["tree"]
             at = np.arange(len(tree))
             begin = np.maximum.accumulate(np.where(np.r_[True, tree[1:] != tree[:-1]], at, 0))
             starts = np.flatnonzero((at - begin) % FAN == 0)
-            joins = {"tree": np.minimum, "low": np.minimum, "high": np.maximum, "spare": np.maximum, "first": np.minimum, "last": np.maximum, "bits": np.bitwise_or}
+            joins = {"tree": np.minimum, "low": np.minimum, "high": np.maximum, "spare": np.maximum, "first": np.minimum, "last": np.maximum, "surplus": np.minimum, "bits": np.bitwise_or}
             level = {name: join.reduceat(level[name], starts, axis=0) for name, join in joins.items()}
             level["from"], level["to"] = starts, np.r_[starts[1:], len(tree)]
             self.levels.append(level)
@@ -119,6 +129,7 @@ class Trees:
         low, high = level["low"], level["high"]
         fits = (100 * high[u] >= PERCENT * low[v]) & (100 * high[v] >= PERCENT * low[u])
         fits &= (level["first"][u] != level["last"][v]) | (level["last"][u] != level["first"][v])
+        fits &= level["surplus"][u] + level["surplus"][v] <= 0
         u, v = u[fits], v[fits]
         a, b = level["bits"][u], level["bits"][v]
         if depth:
@@ -138,8 +149,9 @@ class Trees:
             return
         begin, end = self.levels[depth]["from"], self.levels[depth]["to"]
         i, j = np.divmod(np.arange(FAN * FAN), FAN)
-        for at in range(0, len(u), PAIRS_AT_ONCE):
-            x, y = u[at : at + PAIRS_AT_ONCE, None], v[at : at + PAIRS_AT_ONCE, None]
+        at_once = max(1, PAIRS_AT_ONCE * BITMAP // self.levels[0]["bits"][0].nbytes)
+        for at in range(0, len(u), at_once):
+            x, y = u[at : at + at_once, None], v[at : at + at_once, None]
             below_x, below_y = begin[x] + i, begin[y] + j
             there = (below_x < end[x]) & (below_y < end[y]) & ((x != y) | (below_x <= below_y))
             yield from self.pairs(below_x[there], below_y[there], depth - 1)
@@ -148,18 +160,21 @@ class Trees:
 def _candidates(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of nodes that may link, for each bucket and pair of its blocks (x, y); rows come sorted by these and size."""
 
-    def searched(table: pa.Table) -> pa.RecordBatch:
-        key, x, y, block, node, group, size = (table.column(c).to_numpy() for c in ("key", "x", "y", "block", "node", "component", "n_shingles"))
-        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(key), -1)
-        new = np.r_[True, (key[1:] != key[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1])]
-        tree = np.cumsum(new | np.r_[True, block[1:] != block[:-1]]) - 1
-        trees = Trees(tree, size, group, bits)
-        own = np.r_[True, tree[1:] != tree[:-1]]
-        roots, within, one = tree[own], np.cumsum(new)[own], (x == y)[own]
-        two = np.flatnonzero(within[1:] == within[:-1])
-        found = list(trees.pairs(np.r_[roots[one], roots[two]], np.r_[roots[one], roots[two + 1]]))
-        a, b = (node[np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)])] for i in (0, 1))
-        return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+    def searched(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        widths = table.column("width").to_numpy()
+        for width in np.unique(widths).tolist():
+            names = ("key", "x", "y", "block", "node", "component", "n_shingles", "surplus")
+            part = table.filter(pa.array(widths == width))
+            key, x, y, block, node, group, size, surplus = (part.column(c).to_numpy() for c in names)
+            new = np.r_[True, (key[1:] != key[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1])]
+            tree = np.cumsum(new | np.r_[True, block[1:] != block[:-1]]) - 1
+            trees = Trees(tree, size, group, surplus, as_words(part.column("bits").to_pylist(), width))
+            own = np.r_[True, tree[1:] != tree[:-1]]
+            roots, within, one = tree[own], np.cumsum(new)[own], (x == y)[own]
+            two = np.flatnonzero(within[1:] == within[:-1])
+            for u, v in trees.pairs(np.r_[roots[one], roots[two]], np.r_[roots[one], roots[two + 1]]):
+                a, b = node[u], node[v]
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
 
     held: list[pa.RecordBatch] = []
     for batch in rows:
@@ -170,10 +185,10 @@ def _candidates(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, x, y = (table.column(c).to_numpy() for c in ("key", "x", "y"))
         open_from = int(np.argmax((key == key[-1]) & (x == x[-1]) & (y == y[-1])))
         if open_from:
-            yield searched(table.slice(0, open_from))
+            yield from searched(table.slice(0, open_from))
             held = table.slice(open_from).to_batches()
     if held:
-        yield searched(pa.Table.from_batches(held))
+        yield from searched(pa.Table.from_batches(held))
 
 
 def _linked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,10 +225,15 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:
-    """(key, node, n) for each shingle that comes first in several sets; of buckets with the same nodes one is kept."""
-    keyed = nodes.select("node", F.explode("firsts").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    rows = stored(keyed.join(shared, "key").select("key", "node", "n"), "buckets")
+    """(key, node, n, surplus) for each shingle that comes first in several sets; of buckets with the same nodes the first is kept.
+
+    Two sets that link differ in few shingles, so few of either come before the first that they share.
+    ``surplus`` is above zero for a set with more than its part of these: that of two sets adds up to zero at most.
+    """
+    surplus = ((100 + PERCENT) * F.col("pos") - (100 - PERCENT) * F.col("n_shingles")).cast("int").alias("surplus")
+    keyed = nodes.select("node", "n_shingles", F.posexplode("firsts").alias("pos", "key")).select("node", "key", surplus)
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("surplus").alias("least")).where("n > 1")
+    rows = stored(keyed.join(shared, "key").where("surplus + least <= 0").select("key", "node", "n", "surplus"), "buckets")
     held = rows.groupBy("key").agg(F.bit_xor(F.xxhash64("node")).alias("held"), F.min("node").alias("low"), F.first("n").alias("n"))
     return rows.join(held.groupBy("held", "low", "n").agg(F.min("key").alias("key")).select("key"), "key")
 
@@ -230,23 +250,32 @@ def _with_centres(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _allowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sides = [batch.column(c) for c in ("of_a", "of_b")]
-        size = np.concatenate([s.field("n_shingles").to_numpy() for s in sides])
-        bits = np.frombuffer(b"".join(b for s in sides for b in s.field("bits").to_pylist()), np.uint64).reshape(len(size), -1)
-        at = np.arange(len(size))
-        fits = Trees(at, size, at, bits).possible(0, at[: batch.num_rows], at[batch.num_rows :])
+        (size_a, bits_a), (size_b, bits_b) = ((c.field("n_shingles").to_numpy(), c.field("bits").to_pylist()) for c in (batch.column("of_a"), batch.column("of_b")))
+        widths = np.array([min(len(a), len(b)) for a, b in zip(bits_a, bits_b)], np.int64)
+        fits = np.zeros(batch.num_rows, bool)
+        for width in np.unique(widths).tolist():
+            rows = np.flatnonzero(widths == width)
+            at = np.arange(2 * len(rows))
+            words = as_words([side[i] for side in (bits_a, bits_b) for i in rows], width)
+            trees = Trees(at, np.r_[size_a[rows], size_b[rows]], at, np.zeros(len(at), np.int64), words)
+            fits[rows] = trees.possible(0, at[: len(rows)], at[len(rows) :])
         yield batch.filter(pa.array(fits)).select(["a", "b"])
 
 
 def _across(buckets: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (a, b) that may link, of nodes in one bucket and different groups."""
-    placed = buckets.join(groups.withColumnRenamed("id", "node"), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    placed = buckets.join(groups.withColumnRenamed("id", "node"), "node", "left")
+    placed = placed.select("key", "node", "surplus", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
     mixed = mixed.where("low < high").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     rows = placed.join(mixed, "key").withColumn("block", F.pmod(F.hash("node"), "blocks"))
     rows = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("key", "node", "component", "block", F.least("block", "with").alias("x"), F.greatest("block", "with").alias("y"))
+    rows = rows.select("key", "node", "surplus", "component", "block", F.least("block", "with").alias("x"), F.greatest("block", "with").alias("y"))
     rows = rows.join(nodes.select("node", "n_shingles", "bits"), "node")
+    # trees have bitmaps of one length; a set that may link with some of a shorter length joins those as well
+    own = F.octet_length("bits")
+    shorter = (own > BITMAP) & (PERCENT * F.col("n_shingles") <= 100 * 8 * own / 4)
+    rows = rows.withColumn("width", F.explode(F.when(shorter, F.array(own, (own / 4).cast("int"))).otherwise(F.array(own))))
     rows = rows.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y", "block", "n_shingles")
     return rows.mapInArrow(_candidates, "a long, b long")
 
@@ -265,7 +294,7 @@ def with_links(docs: DataFrame) -> DataFrame:
     # documents with equal sets are one node, named by the smallest of their ids
     member = materialize(named.select("doc_id", "set_key").join(named.groupBy("set_key").agg(F.min("doc_id").alias("node")), "set_key"))
     nodes = named.join(member.where("doc_id = node").select("set_key", "node").distinct(), "set_key").where("doc_id = node")
-    buckets = materialize(_buckets(nodes.select("node", "firsts")))
+    buckets = materialize(_buckets(nodes.select("node", "n_shingles", "firsts")))
     nodes = stored(nodes.select("node", "n_shingles", "bits"), "nodes")
     texts = docs.select(F.col("doc_id").alias("node"), "text")
 

@@ -28,6 +28,8 @@ def made_texts(rng: random.Random) -> list[str | None]:
         texts.append(" ".join(base))
         for _ in range(rng.choice([0, 1, 5])):
             texts.append(" ".join(edited(rng, base, rng.randint(0, 1 + len(base) // 40))))
+    long = [f"l{i}" for i in range(2300)]  # long and short bitmaps meet
+    texts += [" ".join(long[:n]) for n in (1700, 1900, 2040, 2055, 2300)]
     base = [f"h{i}" for i in range(300)]
     return texts + [" ".join(edited(rng, base, rng.randint(1, 9))) for _ in range(150)]
 
@@ -73,7 +75,7 @@ def test_trees_leave_out_no_pair_that_links():
     sets.sort(key=len)
     size, at = np.array([len(s) for s in sets]), np.arange(len(sets))
     bits = np.stack([signature_join.bitmap(s).view(np.uint64) for s in sets])
-    trees = signature_join.Trees(np.zeros(len(sets), int), size, at, bits)
+    trees = signature_join.Trees(np.zeros(len(sets), int), size, at, np.zeros(len(sets), int), bits)
     zero = np.zeros(1, int)
     found = [(int(a), int(b)) for u, v in trees.pairs(zero, zero) for a, b in zip(np.minimum(u, v), np.maximum(u, v))]
     links = set()

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from phenoscope.functions.columns import fixed4, kind, round_half_even
 from phenoscope.plans.inputs import target_rows
 from phenoscope.session import fresh_store_path
-from phenoscope.sinks.store import Store, enforce
+from phenoscope.sinks.schema import SEXES
+from phenoscope.sinks.store import Store
 from phenoscope.sources.clean import participant_clean, phenotype_clean
 from phenoscope.sources.tables import Study
 
@@ -20,7 +21,6 @@ from phenoscope.sources.tables import Study
 DISTRIBUTION_VARIABLES = ("age", "bmi", "self_perceived_hs", "gender")
 # Display order of self-rated health categories (exact text).
 HEALTH_ORDER = ("Very Bad", "Bad", "Fair", "Good", "Very good", "DK/NO")
-PREVALENCE_SEXES = ("male", "female", "both")
 
 
 def binary_targets(targets: DataFrame) -> DataFrame:
@@ -101,18 +101,16 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Dat
 def disease_prevalence_build(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Build disease prevalence, check its constraints and upsert it by (target_code, sex)."""
     dp = disease_prevalence(*_inputs(spark, folder))
-    enforce(dp, not_null=dp.columns, allowed={"sex": PREVALENCE_SEXES})
     store = store or Store(spark, fresh_store_path(spark, "disease_prevalence_build"))
-    store.upsert("disease_prevalence", dp, ["target_code", "sex"])
+    store.load("disease_prevalence", dp)
     return store.read("disease_prevalence").select("target_code", "target_class", "sex", "prevalence")
 
 
 def cohort_distribution_build(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Build the cohort distribution, fail on nulls and upsert it by its four key columns."""
     cd = cohort_distribution(*_inputs(spark, folder))
-    enforce(cd, not_null=cd.columns)
     store = store or Store(spark, fresh_store_path(spark, "cohort_distribution_build"))
-    store.upsert("cohort_distribution", cd, ["target_code", "variable", "category", "sex"])
+    store.load("cohort_distribution", cd)
     return store.read("cohort_distribution").select("target_code", "variable", "category", "sex", "count")
 
 
@@ -170,7 +168,7 @@ def top_prevalence(dp: DataFrame, targets: DataFrame, target_class: str, sex: st
 
 def targets_with_prevalence(targets: DataFrame, dp: DataFrame) -> DataFrame:
     """Every target with its prevalence among men, women and everyone side by side."""
-    wide = dp.groupBy("target_code").pivot("sex", list(PREVALENCE_SEXES)).agg(F.first("prevalence"))
+    wide = dp.groupBy("target_code").pivot("sex", list(SEXES)).agg(F.first("prevalence"))
     out = targets.select("target_code", "description", "target_class", "domain", "target_type").join(
         wide, "target_code", "left"
     )
@@ -190,7 +188,7 @@ def targets_with_prevalence(targets: DataFrame, dp: DataFrame) -> DataFrame:
 def prevalence_by_sex(dp: DataFrame, target_code: str) -> DataFrame:
     """Rows 'All', 'Males', 'Females' of one target's prevalence, with four-decimal text."""
     label = F.create_map(F.lit("both"), F.lit("All"), F.lit("male"), F.lit("Males"), F.lit("female"), F.lit("Females"))
-    rows = dp.where((F.col("target_code") == target_code) & F.col("sex").isin(*PREVALENCE_SEXES))
+    rows = dp.where((F.col("target_code") == target_code) & F.col("sex").isin(*SEXES))
     return rows.select(F.try_element_at(label, F.col("sex")).alias("grp"), "prevalence", fixed4(F.col("prevalence")).alias("text"))
 
 

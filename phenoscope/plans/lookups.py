@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from phenoscope.functions.columns import covariate_list, fixed4, round_half_even, sci2, signed_log_p
 from phenoscope.operators.significance import bonferroni_by_class, fdr_cutoff, significance_slices
@@ -27,16 +26,8 @@ ALPHA = 0.05
 BASE_COVARIATES = ["age", "sex"]
 
 
-TARGET_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ("target_code", "description", "target_class", "class_file", "domain",
-                                                 "target_type", "sex", "covariates")]
-    + [T.StructField("file_exists", T.BooleanType())]
-)
-
-
 class StoreTables:
-    """The tables of a loaded results store; a table not loaded yet reads as empty where a lookup
-    should answer with no rows (the target list, for instance)."""
+    """The tables of a results store; a table not loaded yet reads as empty, so lookups answer with no rows."""
 
     def __init__(self, store: Store):
         self.store = store
@@ -47,7 +38,7 @@ class StoreTables:
 
     @property
     def targets(self) -> DataFrame:
-        return self.store.read("target", schema=TARGET_SCHEMA)
+        return self.store.read("target")
 
     @property
     def gwas(self) -> DataFrame:

@@ -33,7 +33,6 @@ SCORE_GROUPS = 10
 DECILE_ACCURACY = 10_000
 
 PERCENTILE_COLUMNS = ("prs_name", "prs_column", "target_code", "percentile", "value", "sex", "n")
-PERCENTILE_KEY = ("prs_name", "prs_column", "target_code", "percentile")
 
 
 # ---------------------------------------------------------------- score distributions
@@ -191,7 +190,7 @@ def run_percentile_scan(
     checkpoint_dir(spark)
     rows = percentile_rows(inputs.only_scores(todo), q).checkpoint(eager=True)
     # the store first, the files last: a score counts as done only once its file is written
-    store.upsert("prevalence", rows, list(PERCENTILE_KEY), partition_by=["prs_name"])
+    store.load("prevalence", rows)
     write_csv(rows, out_dir, partition_by=["prs_name"], mode="append")
 
 

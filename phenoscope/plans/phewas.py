@@ -6,7 +6,7 @@ Stages, each a Spark job over the whole input:
    exclusions are written as ';' all-quoted CSV next to the results);
 2. the association scan (logistic models for binary phenotypes, least squares for the others);
 3. one ';' separated, all-quoted result file per score and phenotype class, named
-   ``<score>_regression_<class>_<q>groups_<withInter|noInter>.csv`` (a folder per file name);
+   ``<score>_regression_<class>_<q>groups_<withInter|noInter>.csv``;
 4. the result files are read back and loaded into the store: each run is registered and the
    stable rows (SE below 5) are upserted by (run_id, target_code).
 
@@ -22,38 +22,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from phenoscope.functions.columns import run_id
 from phenoscope.plans.loads import load_results, load_runs
 from phenoscope.plans.scans import DEFAULT_GROUPS, SCAN_COLUMNS, ScanInputs, scan
 from phenoscope.plans.validation import phenotype_meta_check, score_manifest_check
 from phenoscope.session import fresh_store_path, job_scope, materialize
-from phenoscope.sinks.files import write_quoted_csv
-from phenoscope.sinks.store import Store, _text_partitions
+from phenoscope.sinks.files import write_named_files
+from phenoscope.sinks.store import Store
+from phenoscope.sources.files import files_in, read_files
 from phenoscope.sources.tables import Study
 
-# Columns of a result file, in file order.
-RESULT_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("PRS_name", T.StringType()),
-        T.StructField("phenotype", T.StringType()),
-        T.StructField("coef", T.DoubleType()),
-        T.StructField("SE", T.DoubleType()),
-        T.StructField("CI_lower", T.DoubleType()),
-        T.StructField("CI_upper", T.DoubleType()),
-        T.StructField("pvalue", T.DoubleType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("n_groups", T.LongType()),
-        T.StructField("include_intermediates", T.StringType()),
-        T.StructField("covariates", T.StringType()),
-        T.StructField("formula", T.StringType()),
-        T.StructField("sex_filter", T.StringType()),
-        T.StructField("OR", T.DoubleType()),
-        T.StructField("OR_CI_lower", T.DoubleType()),
-        T.StructField("OR_CI_upper", T.DoubleType()),
-    ]
+# Columns of a result file, in file order. Files of continuous phenotypes may lack those of the odds ratio.
+RESULT_FILE_COLUMNS = (
+    "PRS_name string, phenotype string, coef double, SE double, CI_lower double, CI_upper double, pvalue double, n bigint,"
+    " n_groups bigint, include_intermediates string, covariates string, formula string, sex_filter string, OR double,"
+    " OR_CI_lower double, OR_CI_upper double"
 )
+RESULT_FILE_REQUIRED = ("PRS_name", "phenotype", "coef", "SE", "pvalue")
 
 RUN_COLUMNS = (
     "run_id", "prs_name", "target_code", "coef", "se", "ci_lower", "ci_upper", "p_value", "odds_ratio",
@@ -110,25 +96,18 @@ def result_file_rows(rows: DataFrame) -> DataFrame:
 
 
 def write_result_files(rows: DataFrame, folder: str) -> None:
-    """One ';' separated, all-quoted file (folder ``file_name=<name>``) per score and class."""
-    write_quoted_csv(rows, folder, partition_by=["file_name"])
-
-
-def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Result files under ``folder`` as association result rows; the write time is the file's."""
-    with _text_partitions(spark):
-        df = (
-            spark.read.schema(RESULT_FILE_SCHEMA)
-            .option("sep", ";")
-            .option("header", True)
-            .option("recursiveFileLookup", False)
-            .csv(folder)
-        )
-        return df.select(
-            "file_name",
-            *[f.name for f in RESULT_FILE_SCHEMA.fields],
-            F.col("_metadata.file_modification_time").alias("written_at"),
-        )
+    """One ';' separated, all-quoted file per score and class, under its plain name."""
+    write_named_files(rows, folder, "file_name")
+
+
+def read_result_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Rows of result files (paths, or all .csv files of a folder).
+
+    The write time is that of the row's own ``written_at`` column, if its file has one, else the file's.
+    """
+    paths = files_in(spark, paths, ".csv") if isinstance(paths, str) else paths
+    df = read_files(spark, paths, f"{RESULT_FILE_COLUMNS}, written_at timestamp", ";", RESULT_FILE_REQUIRED)
+    return df.withColumn("written_at", F.coalesce("written_at", "file_time")).drop("file_time")
 
 
 def run_phewas(
@@ -187,8 +166,6 @@ def association_result_export(spark: SparkSession, folder: str, out_dir: str | N
 
 def stored_scores(store: Store) -> list[str]:
     """Score names the result table holds (one short row per score)."""
-    if not store.exists("phewas_result"):
-        return []
     return sorted(r[0] for r in store.read("phewas_result").select("prs_name").distinct().collect())
 
 

@@ -166,6 +166,7 @@ def test_wide_files_round_trip(spark, sf0001):
 
 def test_clean_tables_are_written_partitioned(spark, sf0001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    df = cleaned.write_score_clean(spark, sf0001, Store(spark, root))
+    store = Store(spark, root)
+    df = cleaned.write_score_clean(spark, sf0001, store)
     assert df.count() == df.select("score_name", "participant_id").distinct().count()
-    assert any(p.startswith("score_name=") for p in os.listdir(f"{root}/score"))
+    assert any(p.startswith("score_name=") for p in os.listdir(store.current("score")))

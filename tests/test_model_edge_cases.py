@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 
 from phenoscope.functions.columns import parse_number
+from phenoscope.operators import regression
 from phenoscope.operators.regression import build_design, fit_logistic, fit_ols, with_design
 
 
@@ -60,3 +63,53 @@ def test_only_decimal_notation_is_a_number(spark):
     df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, cell string")
     got = [r[0] for r in df.orderBy("i").select(parse_number("cell")).collect()]
     assert got == [1.0, 1.0, -2500.0, 0.5, 3.0, *[None] * 9]
+
+
+def test_a_large_mean_costs_no_digits(spark):
+    rng = np.random.default_rng(4)
+    c, a = np.tile([0.0, 1.0], 200), rng.normal(size=400)
+    y = 0.3 * c + 0.5 * a + rng.normal(size=400)
+    rows, design = _rows(spark, {"near": (c, a, y), "far": (c, a + 1e8, y + 1e8)})
+    got = fit_ols(rows.repartition(7), design).toPandas().set_index("target_code")
+    x = np.column_stack([np.ones(400), c, a])
+    beta, rss = np.linalg.lstsq(x, y)[:2]
+    se = np.sqrt(rss[0] / 397 * np.linalg.inv(x.T @ x)[1, 1])
+    assert np.allclose(got.coef, beta[1], atol=1e-6) and np.allclose(got.se, se, atol=1e-6)
+    v = (rng.random(400) < 1 / (1 + np.exp(-(0.7 * c + 0.8 * a)))).astype(float)
+    rows, design = _rows(spark, {"near": (c, a, v), "far": (c, a + 1e8, v)})
+    got = fit_logistic(rows.repartition(7), design).toPandas()
+    assert len(got) == 2 and np.ptp(got.coef) < 1e-6 and np.ptp(got.se) < 1e-6
+
+
+def test_a_step_that_goes_too_far_is_halved():
+    rng = np.random.default_rng(5)
+    x = np.column_stack([np.tile([0.0, 1.0], 100), rng.normal(size=200)])
+    y = (rng.random(200) < 0.5).astype(float)
+
+    def at(beta):
+        eta = beta[0] + x @ beta[1:]
+        p = 1 / (1 + np.exp(-eta))
+        return regression.Sums.of(x, p * (1 - p), y - p, float(y @ eta - np.logaddexp(0, eta).sum()))
+
+    best, step = at(np.zeros(3)).likelihood, np.array([0.0, 8.0, 0.0])
+    state = SimpleNamespace(beta=step, step=step, best=best, kept=[0, 1], spreads=[0.5, 1.0])
+    halved = regression._next_state(at(step), state, False, False, [0])
+    assert halved[0] == [0.0, 4.0, 0.0] and halved[2] == best and halved[5]
+    for _ in range(60):
+        if not halved[5]:
+            break
+        state = SimpleNamespace(**dict(zip(("beta", "step", "best", "kept", "spreads"), halved)))
+        halved = regression._next_state(at(np.array(state.beta)), state, False, False, [0])
+    assert halved[-1] is None and halved[-2] > 0
+    assert np.abs(at(np.array(halved[0])).slope).max() < 1e-6
+
+
+def test_every_model_without_an_estimate_says_why(spark):
+    rng = np.random.default_rng(6)
+    c, a = np.tile([0.0, 1.0], 50), rng.normal(size=100)
+    v = (rng.random(100) < 0.5).astype(float)
+    rows, design = _rows(spark, {"usual": (c, a, v), "apart": (c, a, c), "one": (np.ones(100), a, v), "few": (c[:2], a[:2], v[:2])})
+    logistic = {r.target_code: r.reason for r in regression.logistic_fits(rows, design).collect()}
+    assert logistic == {"usual": None, "apart": regression.SEPARATED, "one": regression.ONE_GROUP, "few": regression.SEPARATED}
+    linear = {r.target_code: r.reason for r in regression.ols_fits(rows, design).collect()}
+    assert linear == {"usual": None, "apart": None, "one": regression.ONE_GROUP, "few": regression.TOO_FEW}

@@ -53,7 +53,8 @@ def read_wide_files(spark: SparkSession, files: Sequence[tuple[str, str]], sep:
     return out
 
 
-def _variable(table: str, column: str) -> str:
+def variable_name(table: str, column: str) -> str:
+    """The variable that a column of a stored wide table holds."""
     code = PHECODE_COLUMN.fullmatch(column) if table == PHECODE_TABLE else None
     return ".".join(filter(None, code.groups())) if code else column
 
@@ -63,7 +64,7 @@ def read_wide_tables(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for name in WIDE_TABLES:
         df = read_table(spark, folder, name)
-        variables = {c: _variable(name, c) for c in df.columns if c != ID_COLUMN}
+        variables = {c: variable_name(name, c) for c in df.columns if c != ID_COLUMN}
         parts.append(long_cells(df, f"{name.removeprefix('wide_')}.csv", variables))
     return reduce(DataFrame.unionByName, parts)
 

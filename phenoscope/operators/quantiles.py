@@ -63,10 +63,12 @@ CHUNK_VALUES = 1 << 20
 
 
 def value_ranks(
-    df: DataFrame, keys: Sequence[str], value: str, groups_bound: int | None = None, chunks: int | None = None
+    df: DataFrame, keys: Sequence[str], value: str, groups_bound: int | None = None, chunks: int | None = None, also: dict[str, Column] | None = None
 ) -> DataFrame:
     """Distinct (keys, value) with count c, rank interval [lo, lo + c) and group size n.
 
+    ``also`` names more aggregates to take over the rows of each value.
+
     When no group has more than ``CHUNK_VALUES`` distinct values (one small aggregate tells), one
     window per group gives the running counts. Otherwise groups above that size are cut into
     ``chunks`` (default: the shuffle partition count) at approximate quantiles of a mergeable
@@ -76,8 +78,9 @@ def value_ranks(
     small side tables be broadcast.
     """
     keys = list(keys)
-    chunks = chunks or _num_partitions(df)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    chunks, also = chunks or _num_partitions(df), also or {}
+    more = [made.alias(name) for name, made in also.items()]
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"), *more)
     # kept for the rank pass: the size check below would otherwise compute the counts twice
     counts = keep(counts)
     sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
@@ -92,6 +95,7 @@ def value_ranks(
                 "lo"
             ),
             F.sum("_c").over(whole).alias("n"),
+            *also,
         )
     hot = counts.join(sizes.where(F.col("_distinct") > CHUNK_VALUES).select(*keys), keys, "left_semi")
     probs = [j / chunks for j in range(1, chunks)]
@@ -108,6 +112,7 @@ def value_ranks(
         "_chunk",
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before"),
         F.sum("_c").over(inside).alias("_tot"),
+        *also,
     )
     totals = local.groupBy(*keys, "_chunk").agg(F.first("_tot").alias("_tot"))
     prior = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -119,7 +124,7 @@ def value_ranks(
     )
     bound = None if groups_bound is None else groups_bound * chunks
     joined = local.join(_hint(offsets, bound), [*keys, "_chunk"])
-    return joined.select(*keys, value, "_c", (F.col("_off") + F.col("_before")).alias("lo"), "n")
+    return joined.select(*keys, value, "_c", (F.col("_off") + F.col("_before")).alias("lo"), "n", *also)
 
 
 def _index_range(lo: Column, hi: Column, n: Column, q: int) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from phenoscope.plans import cleaned, cohort, loads, lookups, percentiles, validation
+from phenoscope.plans import cleaned, cohort, discrimination, loads, lookups, percentiles, validation
 from tests.compare import assert_same, sql_names, sql_text
 
 QUERIES = {
@@ -53,6 +53,7 @@ QUERIES = {
     "targets_with_prevalence": cohort.targets_with_prevalence_job,
     "target_prevalence_by_sex": cohort.target_prevalence_by_sex,
     "target_options": cohort.target_options_job,
+    "score_discrimination": discrimination.score_discrimination,
     "score_quantile_groups": percentiles.score_quantile_groups,
     "score_zscores": percentiles.score_zscores,
     "score_moments": percentiles.score_moments,

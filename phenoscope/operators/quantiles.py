@@ -140,14 +140,18 @@ def _index_range(lo: Column, hi: Column, n: Column, q: int) -> Column:
 def quantile_edges(
     df: DataFrame, keys: Sequence[str], value: str, q: int, groups_bound: int | None = None
 ) -> DataFrame:
-    """Per group: ``edges``, the ascending distinct edges, and ``n``, the count of non-null values.
+    """Per group: ``edges``, the ascending distinct edges, and ``n``, the count of non-null values."""
+    return edges_of_ranks(value_ranks(df, keys, value, groups_bound), keys, value, q)
+
+
+def edges_of_ranks(ranks: DataFrame, keys: Sequence[str], value: str, q: int) -> DataFrame:
+    """The edges from :func:`value_ranks`, so that one ranking serves several ``q``.
 
     Each distinct value emits the order statistics its rank interval covers: point (i, 0) is
     x(floor v_i) and point (i, 1) is x(floor v_i + 1), with v_i = (n-1)*i/q. A group gathers at
     most 2(q+1) points, looked up by ``2*i + role`` in a map.
     """
     keys = list(keys)
-    ranks = value_ranks(df, keys, value, groups_bound)
     lo, hi, n = F.col("lo"), F.col("lo") + F.col("_c"), F.col("n")
     lower = F.transform(_index_range(lo, hi, n, q), lambda i: i * 2)
     upper = F.transform(
@@ -178,8 +182,13 @@ def with_quantile_groups(
     df: DataFrame, keys: Sequence[str], value: str, q: int, out: str = "grp", groups_bound: int | None = None
 ) -> DataFrame:
     """``df`` with the quantile group of ``value`` within each group of ``keys`` in column ``out``."""
+    return with_codes(df, quantile_edges(df, keys, value, q, groups_bound), keys, value, q, out, groups_bound)
+
+
+def with_codes(df: DataFrame, edges: DataFrame, keys: Sequence[str], value: str, q: int, out: str, groups_bound: int | None = None) -> DataFrame:
+    """``df`` with the group of ``value`` by the given edges of ``q`` groups in column ``out``."""
     keys = list(keys)
-    edges = quantile_edges(df, keys, value, q, groups_bound).select(*keys, "edges")
+    edges = edges.select(*keys, "edges")
     # an edges row holds at most q + 1 doubles besides its keys
     joined = df.join(_hint(edges, groups_bound, 64 + 8 * (q + 1)), keys, "left")
     return joined.withColumn(out, group_code(F.col(value), F.col("edges"))).drop("edges")

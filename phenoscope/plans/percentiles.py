@@ -12,16 +12,20 @@ order statistics from per-value counts, so no score or phenotype is sorted insid
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phenoscope.functions.columns import sex_label
-from phenoscope.operators.quantiles import approx_edges, group_moments, standardise, with_quantile_groups
+from phenoscope.operators.quantiles import (
+    approx_edges, edges_of_ranks, group_moments, standardise, value_ranks, with_codes, with_quantile_groups,
+)
 from phenoscope.operators.smoothing import lowess_frame
 from phenoscope.plans.scans import ScanInputs, joined_rows
-from phenoscope.session import checkpoint_dir, fresh_store_path, job_scope, materialize
+from phenoscope.session import checkpoint_dir, fresh_store_path, job_scope, keep, materialize
 from phenoscope.sinks.files import folder_has_data, write_csv
 from phenoscope.sinks.store import Store
 from phenoscope.sources.clean import participant_clean, scored
@@ -143,22 +147,39 @@ def score_columns() -> F.Column:
 
 def percentile_rows(inputs: ScanInputs, q: int = DEFAULT_PERCENTILES) -> DataFrame:
     """Per (score, score column, target, percentile): prevalence or mean, sex label and row count."""
-    rows = joined_rows(inputs, keep_null_values=True)
+    return percentile_grid(inputs, [q]).drop("n_groups")
+
+
+def percentile_grid(inputs: ScanInputs, group_counts: Sequence[int]) -> DataFrame:
+    """The percentile rows for each number of groups, which is in ``n_groups``.
+
+    Scores and phenotypes are joined and ranked once. The sums are taken for each distinct score value with its rank,
+    so the groups are made from these values, whatever their number.
+    """
+    rows = joined_rows(replace(inputs, covariates=("sex",)), keep_null_values=True)
     rows = rows.select(
         "prs_name", "target_code", "kind", "_t_spec", "prs", "value", F.explode(score_columns()).alias("prs_column")
     )
     keys = ["prs_name", "prs_column", "target_code"]
     bound = None if inputs.models_bound is None else 3 * inputs.models_bound
-    grouped = with_quantile_groups(rows, keys, "prs", q, out="percentile", groups_bound=bound)
+    sums = {"kind": F.first("kind"), "_t_spec": F.first("_t_spec"), "_total": F.sum("value"), "_known": F.count("value")}
+    ranks = keep(value_ranks(rows, keys, "prs", bound, also=sums))
+    return reduce(DataFrame.unionByName, [_percentiles(ranks, keys, q, bound) for q in group_counts])
+
+
+def _percentiles(ranks: DataFrame, keys: list[str], q: int, bound: int | None) -> DataFrame:
+    grouped = with_codes(ranks, edges_of_ranks(ranks, keys, "prs", q), keys, "prs", q, "percentile", bound)
     agg = grouped.where(F.col("percentile").isNotNull()).groupBy(*keys, "percentile").agg(
         F.first("kind").alias("kind"),
         F.first("_t_spec").alias("_t_spec"),
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("_sum"),
-        F.avg("value").alias("_mean"),
-        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum("_total"), F.lit(0.0)).alias("_sum"),
+        F.sum("_known").alias("_values"),
+        F.sum("_c").alias("n"),
     )
-    value = F.when(F.col("kind") == "binary", F.col("_sum") / F.col("n")).otherwise(F.col("_mean"))
+    mean = F.when(F.col("_values") > 0, F.col("_sum") / F.col("_values"))
+    value = F.when(F.col("kind") == "binary", F.col("_sum") / F.col("n")).otherwise(mean)
     return agg.select(
+        F.lit(q).alias("n_groups"),
         "prs_name",
         "prs_column",
         "target_code",
@@ -169,6 +190,23 @@ def percentile_rows(inputs: ScanInputs, q: int = DEFAULT_PERCENTILES) -> DataFra
     )
 
 
+GRID_GROUPS = (4, 10, 100)
+
+
+def percentile_scan_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The percentile scan with 4, 10 and 100 groups, each with its group label; tied scores may give fewer groups."""
+    with job_scope():
+        rows = percentile_grid(ScanInputs.from_study(Study(spark, folder)), GRID_GROUPS)
+        plot = Window.partitionBy("n_groups", "prs_name", "target_code")  # at most 3 score columns of 100 rows
+        return materialize(rows.withColumn("xlabel", group_label(F.max("percentile").over(plot) + 1)))
+
+
+def group_label(k: Column) -> Column:
+    """Name of the score axis for ``k`` groups."""
+    named = F.when(k == 100, F.lit("Percentile")).when(k == 10, F.lit("Decile")).when(k == 4, F.lit("Quartile"))
+    return named.otherwise(F.concat(k.cast("string"), F.lit(" risk score groups")))
+
+
 def _score_names(inputs: ScanInputs) -> list[str]:
     """Present score names (one short row per score of the manifest)."""
     return sorted(r[0] for r in inputs.scores.select("prs_name").collect())
@@ -252,14 +290,8 @@ def axis_labels(prevalence: DataFrame, targets: DataFrame) -> DataFrame:
     """Axis names of each (score, phenotype) prevalence plot from its group count and phenotype type."""
     k = prevalence.groupBy("prs_name", "target_code").agg((F.max("percentile") + 1).cast("int").alias("k"))
     joined = k.join(F.broadcast(targets.select("target_code", "target_type")), "target_code", "left")
-    xlabel = (
-        F.when(F.col("k") == 100, F.lit("Percentile"))
-        .when(F.col("k") == 10, F.lit("Decile"))
-        .when(F.col("k") == 4, F.lit("Quartile"))
-        .otherwise(F.concat(F.col("k").cast("string"), F.lit(" risk score groups")))
-    )
     ylabel = F.when(F.col("target_type") == "continuous", F.lit("Mean value")).otherwise(F.lit("Prevalence"))
-    return joined.select("prs_name", "target_code", "k", xlabel.alias("xlabel"), ylabel.alias("ylabel"))
+    return joined.select("prs_name", "target_code", "k", group_label(F.col("k")).alias("xlabel"), ylabel.alias("ylabel"))
 
 
 def percentile_axis_labels(spark: SparkSession, folder: str) -> DataFrame:

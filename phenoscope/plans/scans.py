@@ -63,7 +63,7 @@ class ScanInputs:
             targets = targets.where(~F.exists(used, lambda c: c.isin(*unknown)))
         return cls(
             scored=scored(study.score_value),
-            people=participant_clean(study.participant, covariates),
+            people=keep(participant_clean(study.participant, covariates)),
             values=values,
             scores=score_rows(study.score_manifest, study.score_value),
             targets=targets,
@@ -102,7 +102,6 @@ def joined_rows(inputs: ScanInputs, keep_null_values: bool = False) -> DataFrame
         "class_file",
         "kind",
         F.col("sex_spec").alias("_t_spec"),
-        covariate_list(list(BASE_COVARIATES), F.col("covariates")).alias("used_covariates"),
     )
     s = inputs.scored.join(F.broadcast(scores), inputs.scored["score_name"] == scores["prs_name"]).drop("score_name")
     s = s.join(inputs.people.select("participant_id", *inputs.covariates), "participant_id", "left")
@@ -112,7 +111,7 @@ def joined_rows(inputs: ScanInputs, keep_null_values: bool = False) -> DataFrame
         v = v.where(F.col("value").isNotNull())
     t = v.join(
         F.broadcast(targets), (v["class_file"] == targets["class_file"]) & (v["variable"] == targets["target_code"])
-    ).select("participant_id", "target_code", "kind", "_t_spec", "used_covariates", "value")
+    ).select("participant_id", "target_code", "kind", "_t_spec", "value")
     rows = s.join(t, "participant_id")
     return rows.where(F.col("_t_spec").isNull() | (F.col("sex") == F.col("_t_spec")))
 
@@ -155,12 +154,18 @@ def model_rows(
     include_intermediates: bool = False,
     covariates: bool = True,
 ) -> DataFrame:
-    """The rows every association model is fitted on, with ``grp``, ``contrast`` and ``n``."""
-    rows = grouped_rows(joined_rows(inputs), MODEL_KEYS, q, inputs.models_bound)
-    rows = with_contrast(rows, include_intermediates)
-    if covariates:
-        rows = drop_missing_covariates(rows, inputs.covariates)
-    return rows
+    """The rows every association model is fitted on, with ``grp``, ``contrast`` and ``n``.
+
+    Narrow rows are ranked; covariates join only the rows that the contrast keeps.
+    """
+    narrow = joined_rows(replace(inputs, covariates=("sex",))).drop("_s_spec", "_t_spec")
+    rows = with_contrast(grouped_rows(narrow, MODEL_KEYS, q, inputs.models_bound), include_intermediates)
+    if not covariates:
+        return rows
+    used = inputs.targets.select("target_code", covariate_list(list(BASE_COVARIATES), F.col("covariates")).alias("used_covariates"))
+    others = [c for c in inputs.covariates if c != "sex"]
+    rows = rows.join(F.broadcast(used), "target_code").join(inputs.people.select("participant_id", *others), "participant_id", "left")
+    return drop_missing_covariates(rows, inputs.covariates)
 
 
 def text_levels(people: DataFrame, covariates: Sequence[str]) -> dict[str, list[str]]:
@@ -208,8 +213,11 @@ def scan(
     kinds: Sequence[str] = ("binary", "continuous"),
 ) -> DataFrame:
     """Logistic models for binary phenotypes and least squares for the others, in scan columns."""
-    rows = model_rows(inputs, q, include_intermediates)
-    rows = keep(rows)
+    wanted = F.lit(False)
+    for name, condition in (("binary", F.col("kind") == "binary"), ("continuous", F.col("kind") != "binary")):
+        wanted = wanted | condition if name in kinds else wanted
+    inputs = replace(inputs, targets=inputs.targets.where(wanted))
+    rows = keep(model_rows(inputs, q, include_intermediates))
     design = build_design(inputs.covariates, text_levels(inputs.people, inputs.covariates))
     parts = []
     if "binary" in kinds:
@@ -238,7 +246,8 @@ def scan(
 
 def two_by_two(inputs: ScanInputs, q: int = DEFAULT_GROUPS) -> DataFrame:
     """Covariate-free odds ratio of top versus bottom group for every score and binary phenotype."""
-    rows = model_rows(inputs, q, False, covariates=False).where(F.col("kind") == "binary")
+    inputs = replace(inputs, targets=inputs.targets.where("kind = 'binary'"))
+    rows = model_rows(inputs, q, False, covariates=False)
     case, top = F.col("value") == 1, F.col("contrast") == 1
     cells = rows.groupBy(*MODEL_KEYS).agg(
         F.count_if(case & top).alias("n_a"),

@@ -104,6 +104,20 @@ def test_percentile_scan_matches_brute_force(spark, sf0001):
         assert (pd.isna(a[4]) and pd.isna(b[4])) or math.isclose(a[4], b[4], rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_percentile_grid_ranks_once_for_all_group_counts(spark, sf0001):
+    got = percentiles.percentile_scan_grid(spark, sf0001).toPandas()
+    keys = ["prs_name", "prs_column", "target_code"]
+    sizes = got.groupby([*keys, "n_groups"])["n"].sum().unstack()
+    assert list(sizes.columns) == [4, 10, 100] and (sizes.nunique(axis=1) == 1).all()
+    inputs = scans.ScanInputs.from_study(Study(spark, sf0001))
+    for q, named in ((4, "Quartile"), (10, "Decile")):
+        alone = percentiles.percentile_rows(inputs, q).toPandas().set_index([*keys, "percentile"]).sort_index()
+        of_grid = got[got["n_groups"] == q].set_index([*keys, "percentile"]).sort_index()
+        pd.testing.assert_frame_equal(of_grid[alone.columns], alone, rtol=1e-12)
+        full = of_grid.groupby(["prs_name", "target_code"]).filter(lambda g, q=q: g.index.get_level_values("percentile").max() == q - 1)
+        assert len(full) and set(full["xlabel"]) == {named}
+
+
 def test_lowess_reproduces_a_line_and_resists_an_outlier(spark):
     x = np.arange(20, dtype=float)
     y = 0.5 * x + 1

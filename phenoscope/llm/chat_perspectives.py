@@ -16,7 +16,8 @@ from phenoscope.sources.tables import read_table
 
 TURNS_IN_PART = 64
 CONTEXT_ROLES = ("system",)
-OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
+OPEN, END = "<|im_start|>", "<|im_end|>"
+CLOSE = f"{END}\n"
 UNNAMED = "unknown"
 
 
@@ -25,28 +26,35 @@ def _said(text: Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|im_"), F.lit("<\\|im_"))
 
 
+def _name(name: Column) -> Column:
+    """A speaker's name on one line, with delimiters made harmless."""
+    return F.regexp_replace(_said(name), r"\s+", " ")
+
+
 def with_perspectives(
-    df: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role", text_col: str = "text"
+    df: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role", text_col: str = "text",
+    turns_in_part: int = TURNS_IN_PART,
 ) -> DataFrame:
     """(conv_id, speaker, part, text, masks, n_messages) for each participant of each conversation.
 
-    masks are the spans (start, end in code points of the part's text) of the speaker's own words.
+    masks are the spans (start, end in code points of the part's text) of the speaker's own words, each with its end marker.
     Speakers of CONTEXT_ROLES are shown to everyone but take no view of their own; a conversation
     without other speakers gives no row. Equal turns are ordered by speaker, then text; messages
-    without a turn come last, in a part of their own without number. Exact repeats of a message are
-    said once. A null speaker is called "unknown", a null text is empty, and messages without a
+    without a turn come last, in a part of their own without number. Exact repeats of a
+    message with a turn are copies and said once; without a turn each was said. A null speaker is called "unknown", a null text is empty, and messages without a
     conversation id form one conversation. Other columns are dropped.
     """
     col = lambda c: F.col(f"`{c}`")
     messages = df.select(
         col(conversation_col).alias("conv_id"), col(turn_col).cast("long").alias("turn"),
         F.coalesce(col(speaker_col).cast("string"), F.lit(UNNAMED)).alias("by"), F.coalesce(col(text_col).cast("string"), F.lit("")).alias("said"),
-    ).distinct()
+    ).groupBy("conv_id", "turn", "by", "said").agg(F.count("*").cast("int").alias("_times"))
     speakers = messages.where(~F.col("by").isin(*CONTEXT_ROLES)).select(F.col("conv_id").alias("_conv"), F.col("by").alias("speaker")).distinct()
-    seen = messages.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv"))).withColumn("part", F.floor(F.col("turn") / TURNS_IN_PART))
-    parts = seen.groupBy("conv_id", "speaker", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "by", "said"))).alias("_messages"))
+    seen = messages.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv"))).withColumn("part", F.floor(F.col("turn") / turns_in_part))
+    said = F.array_repeat(F.struct("turn", "by", "said"), F.when(F.col("turn").isNull(), F.col("_times")).otherwise(1))
+    parts = seen.groupBy("conv_id", "speaker", "part").agg(F.sort_array(F.flatten(F.collect_list(said))).alias("_messages"))
 
-    name = lambda m: F.when(m["by"] == F.col("speaker"), "assistant").when(m["by"].isin(*CONTEXT_ROLES), m["by"]).otherwise(F.concat(F.lit("user name="), m["by"]))
+    name = lambda m: F.when(m["by"] == F.col("speaker"), "assistant").when(m["by"].isin(*CONTEXT_ROLES), m["by"]).otherwise(F.concat(F.lit("user name="), _name(m["by"])))
     rendered = F.transform("_messages", lambda m: F.struct(
         F.concat(F.lit(OPEN), name(m), F.lit("\n")).alias("head"), _said(m["said"]).alias("body"), (m["by"] == F.col("speaker")).alias("own")
     ))
@@ -56,7 +64,7 @@ def with_perspectives(
         lambda a, m: F.struct(
             (a["at"] + F.length(m["head"]) + F.length(m["body"]) + len(CLOSE)).alias("at"),
             F.when(m["own"], F.concat(a["spans"], F.array(F.struct(
-                (a["at"] + F.length(m["head"])).alias("start"), (a["at"] + F.length(m["head"]) + F.length(m["body"])).alias("end")
+                (a["at"] + F.length(m["head"])).alias("start"), (a["at"] + F.length(m["head"]) + F.length(m["body"]) + len(END)).alias("end")
             )))).otherwise(a["spans"]).alias("spans"),
         ),
         lambda a: a["spans"],

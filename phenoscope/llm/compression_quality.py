@@ -136,6 +136,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents whose predicted quality is 1; the model is fitted on the folder's labels."""
+    """The documents whose predicted quality is 1, in their own columns; the model is fitted on the folder's labels.
+
+    Null and empty texts are judged as an empty text, repeated rows each.
+    """
     model = fit_on_labels(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    return with_quality(docs.withColumn("_text", F.col("text")), model, "_text").where("predicted = 1").select(*docs.columns)
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document")
+    return with_quality(docs.select(whole, "text"), model).where("predicted = 1").select("_document.*")

@@ -289,8 +289,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     are written with a number first: one made anew at each read could differ.
     """
     path = f"{checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex[:12]}"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document")
+    docs.select(whole, F.monotonically_increasing_id().alias("_row")).write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
-    groups = with_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = with_groups(rows.select(F.col("_row").alias("doc_id"), "_document.text"))
     gone = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
-    return rows.join(gone, F.col("_row") == F.col("_gone"), "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return rows.join(gone, F.col("_row") == F.col("_gone"), "left_anti").select("_document.*")

@@ -111,8 +111,8 @@ def _narrow(ids: np.ndarray) -> bytes:
     return (ids.astype("<u2") if ids.max() < 65536 else ids).tobytes()
 
 
-def _pieces(path: str, window: int, end_id: int):
-    """Documents to pieces: full sequences with their checksum, and one remainder with its ids."""
+def _pieces(path: str, window: int, end_id: int, with_ids: bool):
+    """Documents to pieces: full sequences with their checksum, and one remainder with its ids; ``with_ids`` all have them."""
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("block", pa.int64()), ("number", pa.int64()), ("ids", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +129,7 @@ def _pieces(path: str, window: int, end_id: int):
                     for start in range(0, total, window):
                         ids = data[4 * start : 4 * (start + window)]
                         length = len(ids) // 4
-                        kept = None if length == window else _narrow(np.frombuffer(ids, "<u4"))
+                        kept = None if length == window and not with_ids else _narrow(np.frombuffer(ids, "<u4"))
                         rows.append((doc_id, start, length, zlib.crc32(ids), total, block, int(numbers[length]), kept))
                         numbers[length] += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
@@ -137,19 +137,22 @@ def _pieces(path: str, window: int, end_id: int):
     return run, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, block long, number long, ids binary"
 
 
-def _cut(window: int):
-    """Remainders that reach over a border into their parts, with the checksum of each."""
+def _cut(window: int, with_ids: bool):
+    """Pieces that reach over a border into their parts, with the checksum of each; others as they are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, tokens = [], []
             for r in batch.to_pylist():
                 ids = np.frombuffer(r["ids"], "<u2" if len(r["ids"]) == 2 * r["length"] else "<u4").astype("<u4")
-                first = window - r["offset"]
+                first = min(window - r["offset"], r["length"])
                 for start, end, sequence, offset in ((0, first, r["sequence_id"], r["offset"]), (first, r["length"], r["sequence_id"] + 1, 0)):
-                    rows.append((r["doc_id"], r["start"] + start, end - start, zlib.crc32(ids[start:end].tobytes()), r["doc_tokens"], sequence, offset))
+                    if start < end:
+                        rows.append((r["doc_id"], r["start"] + start, end - start, zlib.crc32(ids[start:end].tobytes()), r["doc_tokens"], sequence, offset))
+                        tokens.append(ids[start:end].astype(np.int32))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=list(PIECE))
+                columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(tokens, pa.list_(pa.int32()))][: len(PIECE) + with_ids], names=[*PIECE, "ids"][: len(PIECE) + with_ids])
 
     return run
 
@@ -157,15 +160,15 @@ def _cut(window: int):
 PIECE = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
-def pack(df: DataFrame, path: str, window: int = WINDOW, end_id: int = END_ID, text_col: str = "text") -> DataFrame:
-    """One row per piece of a document: PIECE.
+def pack(df: DataFrame, path: str, window: int = WINDOW, end_id: int = END_ID, text_col: str = "text", with_ids: bool = False) -> DataFrame:
+    """One row per piece of a document: PIECE, and ``with_ids`` its token ids. The pieces of a sequence by offset are its tokens.
 
     A document is its ids by the tokenizers file ``path``, then ``end_id``; a null or empty text has
     the end id alone. start and offset count ids before the piece in its document and its sequence.
     Sequences have no gaps; all but the last are full. Repeated rows are packed each. Other columns
     are dropped.
     """
-    run, schema = _pieces(path, window, end_id)
+    run, schema = _pieces(path, window, end_id, with_ids)
     docs = df.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     pieces = materialize(docs.mapInArrow(run, schema))
     spark = df.sparkSession
@@ -179,18 +182,21 @@ def pack(df: DataFrame, path: str, window: int = WINDOW, end_id: int = END_ID, t
         histogram[length] = n
 
     runs = spark.createDataFrame(plan(histogram, window), "len long, first long, until long, sequence long, at long, laid boolean")
-    numbered = pieces.drop("ids").join(before, ["length", "block"]).withColumn("k", F.col("number") + F.col("before"))
+    numbered = (pieces if with_ids else pieces.drop("ids")).join(before, ["length", "block"]).withColumn("k", F.col("number") + F.col("before"))
     inside = (F.col("length") == F.col("len")) & (F.col("k") >= F.col("first")) & (F.col("k") < F.col("until"))
     tokens = F.col("at") + (F.col("k") - F.col("first")) * F.col("length")
     placed = numbered.join(F.broadcast(runs), inside).withColumns({
         "sequence_id": F.col("sequence") + F.when(F.col("laid"), F.floor(tokens / window).cast("long")).otherwise(F.col("k") - F.col("first")),
         "offset": F.when(F.col("laid"), tokens % window).otherwise(F.col("at")),
     })
+    cut_schema = ", ".join(f"`{c}` long" for c in PIECE)
+    if with_ids:
+        return placed.select(*PIECE, "ids").mapInArrow(_cut(window, True), f"{cut_schema}, ids array<int>")
     placed = materialize(placed.select(*PIECE, "block", "number"))
     crosses = F.col("offset") + F.col("length") > window
     kept = pieces.where("ids is not null").select("block", "length", "number", "ids")
     parts = placed.where(crosses).join(kept, ["block", "length", "number"]).select(*PIECE, "ids")
-    parts = parts.mapInArrow(_cut(window), ", ".join(f"`{c}` long" for c in PIECE))
+    parts = parts.mapInArrow(_cut(window, False), cut_schema)
     return placed.where(~crosses).select(*PIECE).unionByName(parts)
 
 
@@ -200,5 +206,5 @@ def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The given documents packed in the same way."""
-    return pack(docs, tokenizer_file("word_bpe_49k.json"))
+    """The given documents packed in the same way, with the token ids of each piece."""
+    return pack(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True)

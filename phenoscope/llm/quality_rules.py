@@ -75,12 +75,14 @@ def jensen_shannon_distance(a: Column, b: Column) -> Column:
 
 
 def _repeat_words() -> Column:
-    """Words in a run of three that the text holds twice or more."""
+    """Words in a run of three that the text holds twice or more.
+
+    ``_sorted`` has the runs (hash, first word) in order, so equal ones are neighbours. Each repeated run adds the
+    words up to the next one's first, three at most.
+    """
     return F.expr("""
-        CASE WHEN size(_repeats) = 0 THEN 0L ELSE cast(size(filter(sequence(0, size(_words) - 1), i ->
-            (i < size(_runs) AND array_contains(_repeats, _runs[i]))
-            OR (i >= 1 AND i - 1 < size(_runs) AND array_contains(_repeats, _runs[i - 1]))
-            OR (i >= 2 AND array_contains(_repeats, _runs[i - 2])))) AS bigint) END""")
+        CASE WHEN size(_starts) = 0 THEN 0L ELSE aggregate(
+            transform(_starts, (at, k) -> least(3, coalesce(get(_starts, k + 1) - at, 3))), 0L, (total, n) -> total + n) END""")
 
 
 def _own_columns(df: DataFrame) -> list[Column]:
@@ -94,9 +96,11 @@ def _measured(df: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     source = df.select(*own, F.col(f"`{text_col}`").alias("_source"), _language(df, lang_col).alias("_lang"))
     out = _with_histograms(source, "_source")
     run = lambda i: F.xxhash64(F.col("_words")[i], F.col("_words")[i + 1], F.col("_words")[i + 2])
-    runs = F.when(F.size("_words") >= 3, F.transform(F.sequence(F.lit(0), F.size("_words") - 3), run)).otherwise(F.expr("cast(array() AS array<bigint>)"))
-    out = out.withColumn("_runs", runs).withColumn("_sorted", F.sort_array("_runs"))
-    out = out.withColumn("_repeats", F.array_distinct(F.filter("_sorted", lambda h, i: (i > 0) & (h == F.col("_sorted")[F.greatest(i - 1, F.lit(0))]))))
+    numbered = F.transform(F.sequence(F.lit(0), F.size("_words") - 3), lambda i: F.struct(run(i).alias("hash"), i.alias("at")))
+    runs = F.when(F.size("_words") >= 3, numbered).otherwise(F.expr("cast(array() AS array<struct<hash:bigint,at:int>>)"))
+    out = out.withColumn("_sorted", F.sort_array(runs))
+    repeated = F.expr("filter(_sorted, (r, k) -> r.hash <=> get(_sorted, k - 1).hash OR r.hash <=> get(_sorted, k + 1).hash)")
+    out = out.withColumn("_starts", F.sort_array(F.transform(repeated, lambda r: r["at"])))
     out = out.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda line: line.rlike(f"[^{SPACE}]")))
     out = out.withColumns({
         "n_words": F.size("_words").cast("long"),
@@ -159,9 +163,13 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that pass all rules."""
-    names = docs.columns
-    ruled = with_quality_rules(docs)
+    """The documents that pass all rules, in their own columns whatever these are called.
+
+    Documents with null, empty or short texts go. Repeated rows are judged each.
+    """
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document")
+    inputs = [F.col(c) for c in ("text", "lang") if c in docs.columns]
+    ruled = _judged(_measured(docs.select(whole, *inputs), "text", "lang").drop("text", "lang"))
     # the row number keeps the filter above the rules: pushed below, it would repeat each rule's
     # expressions in one another, many times over
-    return ruled.withColumn("_row", F.monotonically_increasing_id()).where("kept and _row >= 0").select(*names)
+    return ruled.withColumn("_row", F.monotonically_increasing_id()).where("kept and _row >= 0").select("_document.*")

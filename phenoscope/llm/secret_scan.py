@@ -120,8 +120,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their secrets replaced; n_chars, where there is one, follows the new text."""
-    out = with_secrets(docs).withColumn("text", F.when(F.col("text").isNotNull(), F.col("redacted")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    """The documents with their secrets replaced; n_chars, where there is one, follows the new text.
+
+    All rows and columns stay, whatever the columns are called; a null text stays null.
+    """
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_others")
+    out = with_secrets(docs.select(others, "text", *[c for c in ("source",) if c in docs.columns]))
+    text = F.when(F.col("text").isNotNull(), F.col("redacted"))
+    new = {"text": text, "n_chars": F.length(text)}
+    return out.select(*[new.get(f.name, F.col(f"_others.`{f.name}`")).cast(f.dataType).alias(f.name) for f in docs.schema])

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from phenoscope.functions.columns import sex_label
 from phenoscope.operators.quantiles import (
-    approx_edges, edges_of_ranks, group_moments, standardise, value_ranks, with_codes, with_quantile_groups,
+    approx_edges, edges_of_ranks, group_moments, member_ranks, standardise, with_codes,
 )
 from phenoscope.operators.smoothing import lowess_frame
-from phenoscope.plans.scans import ScanInputs, joined_rows
-from phenoscope.session import checkpoint_dir, fresh_store_path, job_scope, keep, materialize
+from phenoscope.plans.scans import ScanInputs, participant_rows
+from phenoscope.session import checkpoint_dir, fresh_store_path, job_scope, keep, materialize, stored
 from phenoscope.sinks.files import folder_has_data, write_csv
 from phenoscope.sinks.store import Store
 from phenoscope.sources.clean import participant_clean, scored
@@ -45,13 +45,15 @@ PERCENTILE_COLUMNS = ("prs_name", "prs_column", "target_code", "percentile", "va
 def quantile_groups_of_scores(score_value: DataFrame, q: int = SCORE_GROUPS) -> DataFrame:
     """Quantile group of every scored participant within its score."""
     rows = scored(score_value)
-    return with_quantile_groups(rows, ["score_name"], "prs", q).select("score_name", "participant_id", "prs", "grp")
+    ranks = member_ranks(rows.withColumn("members", F.array(F.lit(0))), "score_name", "prs", [q])
+    edges = materialize(edges_of_ranks(ranks, ["score_name"], "prs", q))
+    return with_codes(rows, F.broadcast(edges), ["score_name"], "prs", q, "grp").select("score_name", "participant_id", "prs", "grp")
 
 
 def score_quantile_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Deciles of every score, with the exact interpolated-edge rule."""
     with job_scope():
-        return materialize(quantile_groups_of_scores(Study(spark, folder).score_value))
+        return stored(quantile_groups_of_scores(Study(spark, folder).score_value), "score-groups")
 
 
 def _scored_people(score_value: DataFrame, participant: DataFrame) -> DataFrame:
@@ -129,19 +131,29 @@ def approx_score_deciles(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- percentile scan
 
 
-def score_columns() -> F.Column:
-    """Score columns a row belongs to.
+# Score columns, in the order of their numbers.
+SCORE_COLUMNS = ("PRS_agg", "PRS_female", "PRS_male")
+
+
+def column_members(inputs: ScanInputs) -> DataFrame:
+    """One row per score and participant, with the numbers of the (phenotype, score column) pairs it is counted in.
 
     A male-only phenotype is scanned on PRS_male only, a female-only one on PRS_female only;
     others on PRS_agg (all rows) and on PRS_female / PRS_male (rows of that sex).
     """
-    spec, sex = F.col("_t_spec"), F.col("sex")
-    by_sex = F.when(sex == "female", F.array(F.lit("PRS_female"))).when(sex == "male", F.array(F.lit("PRS_male")))
-    general = F.concat(F.array(F.lit("PRS_agg")), F.coalesce(by_sex, F.array().cast("array<string>")))
-    return (
-        F.when(spec == "male", F.array(F.lit("PRS_male")))
-        .when(spec == "female", F.array(F.lit("PRS_female")))
-        .otherwise(general)
+    own = inputs.targets.select(F.collect_list(F.when(F.col("sex_spec").isin("male", "female"), F.col("target_id"))).alias("_of_one_sex"))
+    people = (participant_rows(inputs) if inputs.together is None else inputs.together).crossJoin(F.broadcast(own))
+    cells = F.arrays_zip("target_id", "value")
+    general = F.filter(cells, lambda c: ~F.array_contains("_of_one_sex", c["target_id"]))
+    by_sex = F.when(F.col("sex") == "female", 1).when(F.col("sex") == "male", 2)
+
+    def pairs(of: Column, column: Column) -> Column:
+        return F.transform(of, lambda c: F.struct((c["target_id"] * len(SCORE_COLUMNS) + column).alias("member"), c["value"].alias("value")))
+
+    counted = F.when(by_sex.isNull(), pairs(general, F.lit(0))).otherwise(F.concat(pairs(general, F.lit(0)), pairs(cells, by_sex)))
+    people = people.select(counted.alias("_c"), "score_id", "prs")
+    return people.select(
+        F.col("_c.member").alias("members"), F.col("_c.value").alias("amounts"), F.inline(F.arrays_zip("score_id", "prs")).alias("score_id", "prs")
     )
 
 
@@ -153,17 +165,16 @@ def percentile_rows(inputs: ScanInputs, q: int = DEFAULT_PERCENTILES) -> DataFra
 def percentile_grid(inputs: ScanInputs, group_counts: Sequence[int]) -> DataFrame:
     """The percentile rows for each number of groups, which is in ``n_groups``.
 
-    Scores and phenotypes are joined and ranked once. The sums are taken for each distinct score value with its rank,
-    so the groups are made from these values, whatever their number.
+    Scores are ranked once, for all phenotypes and numbers of groups, and the sums are taken on the way.
     """
-    rows = joined_rows(replace(inputs, covariates=("sex",)), keep_null_values=True)
-    rows = rows.select(
-        "prs_name", "target_code", "kind", "_t_spec", "prs", "value", F.explode(score_columns()).alias("prs_column")
-    )
+    scores, columns = inputs.scores.select("score_id", "prs_name"), F.array(*[F.lit(c) for c in SCORE_COLUMNS])
+    targets = inputs.targets.select("target_id", "target_code", "kind", F.col("sex_spec").alias("_t_spec"))
+    found = member_ranks(column_members(inputs).join(F.broadcast(scores), "score_id"), "score_id", "prs", group_counts, amounts=True)
+    found = found.withColumn("target_id", F.floor(F.col("member") / len(SCORE_COLUMNS)).cast("int"))
+    ranks = found.join(F.broadcast(scores), "score_id").join(F.broadcast(targets), "target_id")
+    ranks = keep(ranks.withColumn("prs_column", columns[F.col("member") % len(SCORE_COLUMNS)]).drop("member", "score_id", "target_id"))
     keys = ["prs_name", "prs_column", "target_code"]
-    bound = None if inputs.models_bound is None else 3 * inputs.models_bound
-    sums = {"kind": F.first("kind"), "_t_spec": F.first("_t_spec"), "_total": F.sum("value"), "_known": F.count("value")}
-    ranks = keep(value_ranks(rows, keys, "prs", bound, also=sums))
+    bound = None if inputs.models_bound is None else len(SCORE_COLUMNS) * inputs.models_bound
     return reduce(DataFrame.unionByName, [_percentiles(ranks, keys, q, bound) for q in group_counts])
 
 

@@ -64,6 +64,33 @@ def test_approximate_deciles_are_within_the_rank_bound(spark, sf001):
         assert grp["n"].sum() == n
 
 
+def test_overlapping_groups_get_the_edges_and_sums_of_separate_ones(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(3000):
+        members = sorted(rng.choice(7, rng.integers(0, 6), replace=False).tolist())
+        amounts = [None if rng.random() < 0.1 else float(rng.integers(0, 9)) for _ in members]
+        rows.append((i % 2, float(rng.normal()) if i % 2 else float(rng.integers(0, 30)), members, amounts))
+    rows.append((0, 3.0, [9], [1.0]))
+    df = spark.createDataFrame(rows, "s int, x double, members array<int>, amounts array<double>")
+    each = df.selectExpr("s", "x", "inline(arrays_zip(members, amounts)) AS (member, amount)")
+    keys, counts = ["s", "member"], [4, 10, 100]
+    only_edges = quantiles.member_ranks(df, "s", "x", counts)
+    ranks = quantiles.member_ranks(df, "s", "x", counts, amounts=True)
+    for q in counts:
+        direct = quantiles.quantile_edges(each, keys, "x", q)
+        expected = {(r.s, r.member): (r.edges, r.n) for r in direct.collect()}
+        for found in (only_edges, ranks):
+            got = {(r.s, r.member): (r.edges, r.n) for r in quantiles.edges_of_ranks(found, keys, "x", q).collect()}
+            assert got == expected
+        sums = []
+        for frame, how in ((ranks, "sum(_c) n, sum(_total) t, sum(_known) k"), (each, "count(1) n, sum(amount) t, count(amount) k")):
+            coded = quantiles.with_codes(frame, direct, keys, "x", q, "grp")
+            coded.createOrReplaceTempView("coded")
+            sums.append({tuple(r[:3]): (r.n, r.t or 0.0, r.k) for r in spark.sql(f"SELECT s, member, grp, {how} FROM coded GROUP BY ALL").collect()})
+        assert sums[0] == sums[1]
+
+
 def test_percentile_scan_matches_brute_force(spark, sf0001):
     inputs = scans.ScanInputs.from_study(Study(spark, sf0001))
     got = percentiles.percentile_rows(inputs).toPandas()

@@ -24,7 +24,7 @@ from phenoscope.operators.quantiles import (
     approx_edges, edges_of_ranks, group_moments, member_ranks, standardise, with_codes,
 )
 from phenoscope.operators.smoothing import lowess_frame
-from phenoscope.plans.scans import ScanInputs, participant_rows
+from phenoscope.plans.scans import ScanInputs
 from phenoscope.session import checkpoint_dir, fresh_store_path, job_scope, keep, materialize, stored
 from phenoscope.sinks.files import folder_has_data, write_csv
 from phenoscope.sinks.store import Store
@@ -142,7 +142,7 @@ def column_members(inputs: ScanInputs) -> DataFrame:
     others on PRS_agg (all rows) and on PRS_female / PRS_male (rows of that sex).
     """
     own = inputs.targets.select(F.collect_list(F.when(F.col("sex_spec").isin("male", "female"), F.col("target_id"))).alias("_of_one_sex"))
-    people = (participant_rows(inputs) if inputs.together is None else inputs.together).crossJoin(F.broadcast(own))
+    people = inputs.joined().together.crossJoin(F.broadcast(own))
     cells = F.arrays_zip("target_id", "value")
     general = F.filter(cells, lambda c: ~F.array_contains("_of_one_sex", c["target_id"]))
     by_sex = F.when(F.col("sex") == "female", 1).when(F.col("sex") == "male", 2)

@@ -113,3 +113,17 @@ def test_every_model_without_an_estimate_says_why(spark):
     assert logistic == {"usual": None, "apart": regression.SEPARATED, "one": regression.ONE_GROUP, "few": regression.SEPARATED}
     linear = {r.target_code: r.reason for r in regression.ols_fits(rows, design).collect()}
     assert linear == {"usual": None, "apart": None, "one": regression.ONE_GROUP, "few": regression.TOO_FEW}
+
+
+def test_rows_carry_one_column_for_a_text_covariate(spark):
+    rng = np.random.default_rng(7)
+    c, a, centre = np.tile([0.0, 1.0], 100), rng.normal(size=200), rng.integers(0, 4, 200)
+    y = 0.3 * c + 0.5 * a + centre + rng.normal(size=200)
+    names = [f"centre {i}" for i in range(4)]
+    made = pd.DataFrame({"prs_name": "s", "target_code": "t", "contrast": c, "age": a, "centre": [names[i] for i in centre], "value": y})
+    made["used_covariates"] = [["age", "centre"]] * 200
+    design = build_design(["age", "centre"], {"centre": names})
+    rows = with_design(spark.createDataFrame(made), design)
+    assert len(rows.columns) == 6  # two names, the outcome, the contrast and two covariates
+    x = np.column_stack([np.ones(200), c, a, *[centre == i for i in (1, 2, 3)]]).astype(float)
+    assert abs(fit_ols(rows, design).first().coef - np.linalg.lstsq(x, y)[0][1]) < 1e-9

@@ -44,7 +44,7 @@ PERCENTILE_COLUMNS = ("prs_name", "prs_column", "target_code", "percentile", "va
 
 def quantile_groups_of_scores(score_value: DataFrame, q: int = SCORE_GROUPS) -> DataFrame:
     """Quantile group of every scored participant within its score."""
-    rows = scored(score_value)
+    rows = stored(scored(score_value), "scores")  # read three times
     ranks = member_ranks(rows.withColumn("members", F.array(F.lit(0))), "score_name", "prs", [q])
     edges = materialize(edges_of_ranks(ranks, ["score_name"], "prs", q))
     return with_codes(rows, F.broadcast(edges), ["score_name"], "prs", q, "grp").select("score_name", "participant_id", "prs", "grp")

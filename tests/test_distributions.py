@@ -164,3 +164,20 @@ def test_prevalence_curve_has_points_per_sex_group(spark, sf001):
     got = percentiles.prevalence_curve(spark, sf001).toPandas()
     assert set(got["grp"]) <= {"All", "Male", "Female"} and len(got) > 0
     assert not got.duplicated(["grp", "percentile"]).any()
+
+
+def test_scores_are_cleaned_once_for_their_groups(spark, monkeypatch):
+    rows = [("a", i, float(i % 7), "a.tsv", "2024-01-01") for i in range(40)]  # made up
+    scores = spark.createDataFrame(rows, "score_name string, participant_id long, prs double, source_file string, loaded_at string")
+    cleaned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            cleaned.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(percentiles, "scored", lambda df: df.select("score_name", "participant_id", "prs").mapInArrow(counted, "score_name string, participant_id long, prs double"))
+    got = percentiles.quantile_groups_of_scores(scores, 4).toPandas()
+    assert cleaned.value == 40
+    exp = brute.quantile_groups(np.array([r[2] for r in rows]), 4)
+    assert list(got.sort_values("participant_id")["grp"]) == list(exp)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from phenoscope.plans import scans
+from phenoscope.sources.tables import Study
 from tests import brute
 
 
@@ -101,3 +102,11 @@ def test_two_by_two_equals_covariate_free_logistic(spark, sf0001):
         coef, se = brute.logit(np.column_stack([np.ones(len(c)), c]), y)
         assert math.isclose(row["coef"], coef, rel_tol=1e-8, abs_tol=1e-10)
         assert math.isclose(row["se"], se, rel_tol=1e-8)
+
+
+def test_edges_of_several_group_counts_come_from_one_ranking(spark, sf0001):
+    inputs = scans.ScanInputs.from_study(Study(spark, sf0001)).joined()
+    ranks = scans.model_ranks(inputs, scans.GRID_GROUPS)
+    for q in scans.GRID_GROUPS:
+        shared, own = (sorted(map(tuple, e.select("score_id", "target_id", "n", "edges").collect())) for e in (scans.model_edges(inputs, q, ranks), scans.model_edges(inputs, q)))
+        assert shared == own and shared

@@ -91,6 +91,27 @@ def test_overlapping_groups_get_the_edges_and_sums_of_separate_ones(spark):
         assert sums[0] == sums[1]
 
 
+def test_ranking_hands_no_null_arrays_to_python(spark, monkeypatch):
+    df = spark.createDataFrame([(i % 3, float(i % 400), [0, i % 5 + 1]) for i in range(3000)], "s int, x double, members array<int>")
+    rows, nulls = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    ranks_of_parts = quantiles._ranks_of_parts
+
+    def counted(*args):
+        ranks = ranks_of_parts(*args)
+
+        def watched(batches):
+            for batch in batches:
+                rows.add(batch.num_rows)
+                nulls.add(sum(batch.column(c).null_count for c in ("members", "starts", "sizes")))
+                yield batch
+
+        return lambda batches: ranks(watched(batches))
+
+    monkeypatch.setattr(quantiles, "_ranks_of_parts", counted)
+    found = quantiles.edges_of_ranks(quantiles.member_ranks(df, "s", "x", [10]), ["s", "member"], "x", 10).collect()
+    assert len(found) == 18 and rows.value > 3000 and nulls.value == 0
+
+
 def test_percentile_scan_matches_brute_force(spark, sf0001):
     inputs = scans.ScanInputs.from_study(Study(spark, sf0001))
     got = percentiles.percentile_rows(inputs).toPandas()

@@ -261,7 +261,6 @@ def prevalence_of(inputs: ScanInputs, score: str, target_code: str) -> DataFrame
     narrowed = replace(
         inputs,
         scored=inputs.scored.where(F.col("score_name") == score),
-        values=inputs.values.where(F.col("variable") == target_code),
         scores=inputs.scores.where(F.col("prs_name") == score),
         targets=inputs.targets.where(F.col("target_code") == target_code),
     )

@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from phenoscope.plans.scans import ScanInputs, participant_rows
 from phenoscope.plans.validation import phenotype_meta_check
+from phenoscope.session import job_scope
 from phenoscope.sources import clean
+from phenoscope.sources.tables import Study
 
 
 def reads_cells(df) -> bool:
     return any("phenotype_cell" in name for name in df.inputFiles())
 
 
+def test_scans_read_the_cleaned_values(spark, sf0001):
+    study = Study(spark, sf0001)
+    with job_scope():
+        inputs = ScanInputs.from_study(study)
+        assert reads_cells(study.phenotype_cell) and not reads_cells(participant_rows(inputs))
+
+
 def test_metadata_check_cleans_once_for_its_files_and_result(spark, sf0001, scratch_dir):
     assert not reads_cells(phenotype_meta_check(spark, sf0001, f"{scratch_dir}/checked-once"))
 

@@ -138,22 +138,14 @@ SCORE_COLUMNS = ("PRS_agg", "PRS_female", "PRS_male")
 def column_members(inputs: ScanInputs) -> DataFrame:
     """One row per score and participant, with the numbers of the (phenotype, score column) pairs it is counted in.
 
-    A male-only phenotype is scanned on PRS_male only, a female-only one on PRS_female only;
-    others on PRS_agg (all rows) and on PRS_female / PRS_male (rows of that sex).
+    These are PRS_agg (all rows) and, ``beside`` it, PRS_female or PRS_male (rows of that sex) of each phenotype.
     """
-    own = inputs.targets.select(F.collect_list(F.when(F.col("sex_spec").isin("male", "female"), F.col("target_id"))).alias("_of_one_sex"))
-    people = inputs.joined().together.crossJoin(F.broadcast(own))
-    cells = F.arrays_zip("target_id", "value")
-    general = F.filter(cells, lambda c: ~F.array_contains("_of_one_sex", c["target_id"]))
-    by_sex = F.when(F.col("sex") == "female", 1).when(F.col("sex") == "male", 2)
-
-    def pairs(of: Column, column: Column) -> Column:
-        return F.transform(of, lambda c: F.struct((c["target_id"] * len(SCORE_COLUMNS) + column).alias("member"), c["value"].alias("value")))
-
-    counted = F.when(by_sex.isNull(), pairs(general, F.lit(0))).otherwise(F.concat(pairs(general, F.lit(0)), pairs(cells, by_sex)))
-    people = people.select(counted.alias("_c"), "score_id", "prs")
-    return people.select(
-        F.col("_c.member").alias("members"), F.col("_c.value").alias("amounts"), F.inline(F.arrays_zip("score_id", "prs")).alias("score_id", "prs")
+    by_sex = F.when(F.col("sex") == "female", 1).when(F.col("sex") == "male", 2).otherwise(0)
+    return inputs.joined().together.select(
+        F.transform("target_id", lambda t: t * len(SCORE_COLUMNS)).alias("members"),
+        F.col("value").alias("amounts"),
+        by_sex.alias("beside"),
+        F.inline(F.arrays_zip("score_id", "prs")).alias("score_id", "prs"),
     )
 
 
@@ -172,6 +164,8 @@ def percentile_grid(inputs: ScanInputs, group_counts: Sequence[int]) -> DataFram
     found = member_ranks(column_members(inputs).join(F.broadcast(scores), "score_id"), "score_id", "prs", group_counts, amounts=True)
     found = found.withColumn("target_id", F.floor(F.col("member") / len(SCORE_COLUMNS)).cast("int"))
     ranks = found.join(F.broadcast(scores), "score_id").join(F.broadcast(targets), "target_id")
+    # a phenotype of one sex is scanned on that sex's score column only
+    ranks = ranks.where(F.col("_t_spec").isNull() | (F.col("member") % len(SCORE_COLUMNS) != 0))
     ranks = keep(ranks.withColumn("prs_column", columns[F.col("member") % len(SCORE_COLUMNS)]).drop("member", "score_id", "target_id"))
     keys = ["prs_name", "prs_column", "target_code"]
     bound = None if inputs.models_bound is None else len(SCORE_COLUMNS) * inputs.models_bound

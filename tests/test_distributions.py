@@ -91,6 +91,21 @@ def test_overlapping_groups_get_the_edges_and_sums_of_separate_ones(spark):
         assert sums[0] == sums[1]
 
 
+def test_groups_beside_others_equal_listed_ones(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(2000):
+        members = sorted(3 * rng.choice(5, rng.integers(0, 5), replace=False))
+        amounts = [None if rng.random() < 0.1 else float(rng.integers(0, 9)) for _ in members]
+        rows.append((i % 2, float(rng.integers(0, 700)), [int(m) for m in members], amounts, i % 3))
+    short = spark.createDataFrame(rows, "s int, x double, members array<int>, amounts array<double>, beside int")
+    listed = short.selectExpr(
+        "s", "x", "IF(beside = 0, members, concat(members, transform(members, m -> m + beside))) AS members", "IF(beside = 0, amounts, concat(amounts, amounts)) AS amounts"
+    )
+    found = [sorted(map(tuple, quantiles.member_ranks(df, "s", "x", [4, 10], amounts=True).groupBy("s", "member", "x", "n").agg({"_c": "sum", "_total": "sum", "_known": "sum"}).collect())) for df in (short, listed)]
+    assert found[0] == found[1] and {r[1] % 3 for r in found[0]} == {0, 1, 2}
+
+
 def test_ranking_hands_no_null_arrays_to_python(spark, monkeypatch):
     df = spark.createDataFrame([(i % 3, float(i % 400), [0, i % 5 + 1]) for i in range(3000)], "s int, x double, members array<int>")
     rows, nulls = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from phenoscope.plans.discrimination import dealt_by_pairs
 from phenoscope.plans.scans import ScanInputs, participant_rows
 from phenoscope.plans.validation import phenotype_meta_check
 from phenoscope.session import job_scope
@@ -30,3 +31,10 @@ def test_many_rows_are_dealt_to_few_enough_tasks_to_go_straight_to_disk(spark, m
     assert clean.dealt(rows).rdd.getNumPartitions() == 200
     assert clean.dealt(rows.limit(3)).rdd.getNumPartitions() == 3
     assert clean.dealt(rows.limit(0)).rdd.getNumPartitions() == 1
+
+
+def test_participants_are_dealt_by_their_pairs_of_score_and_phenotype(spark, monkeypatch):
+    monkeypatch.setattr(clean, "TASK_ROWS", 10)
+    people = spark.createDataFrame([(i, [0, 1], [0, 1, 2]) for i in range(20)], "participant_id long, score_id array<int>, target_id array<int>")
+    dealt = dealt_by_pairs(ScanInputs(None, None, None, None, None, together=people)).together
+    assert dealt.rdd.getNumPartitions() == 12 and dealt.count() == 20
